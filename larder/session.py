@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``. That folder must be on shared storage
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -41,18 +43,28 @@ def build_session(master: str | None = None, app_name: str = "larder",
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_root(spark, required=False):
+    named = (spark.conf.get("spark.checkpoint.dir", None)
+             or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
+    if checkpoint_dir and not named:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster the setting is required; a local-mode session without one gets a
+    fresh temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc = spark.sparkContext._jsc
         opt = jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temporary
+        # folder is as durable as the session itself.
+        root = tempfile.mkdtemp(prefix="larder-checkpoints-")
     if root and not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     if required and not root:
