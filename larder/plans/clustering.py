@@ -11,10 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import kmeans
+from larder.operators.numbering import dense_index, number_in_file_order
+from larder.sources.csv_files import whole_number
 from larder.schemas import FLAVOR_AXES
 
 
@@ -109,3 +111,15 @@ def cost_by_k(features: DataFrame, ks=range(2, 11), seed: int = 0) -> DataFrame:
         data.unpersist()
     return features.sparkSession.createDataFrame(
         rows, "k int, cost double, smallest_cluster long")
+
+
+def pair_labels_by_position(spark: SparkSession, labels_path: str, features: DataFrame) -> DataFrame:
+    """Attach keyless per-line labels to recipes: line i (0-based across the files in
+    name order) belongs to the i-th recipe by index among ``features`` rows.
+
+    Both sides are numbered without a single-task window and joined on position.
+    """
+    lines = number_in_file_order(spark.read.text(labels_path).withColumnRenamed("value", "line"))
+    labels = lines.select("position", whole_number(F.col("line")).alias("label"))
+    ranks = dense_index(features.select("index"), ["index"], name="position")
+    return ranks.join(labels, "position").select("index", "label")

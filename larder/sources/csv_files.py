@@ -6,7 +6,7 @@ arrives as the text that was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,11 +122,16 @@ def write_label_csv(assignments: DataFrame, path: str) -> None:
                 .write.mode("errorifexists").option("header", False).csv(path))
 
 
+def whole_number(text: Column) -> Column:
+    """An int for text holding a whole number ('3.0' gives 3), else null."""
+    value = F.trim(text).try_cast("double")
+    whole = (value.isNotNull() & (F.abs(value) < 2147483648.0)
+             & (value == F.floor(value)))
+    return F.when(whole, value.cast("int"))
+
+
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read ``index,label`` lines; label becomes an int when it is a whole number."""
     raw = (spark.read.schema("index long, label_text string").option("header", False)
                 .csv(path))
-    value = F.trim(F.col("label_text")).try_cast("double")
-    whole = (value.isNotNull() & (F.abs(value) < 2147483648.0)
-             & (value == F.floor(value)))
-    return raw.select("index", F.when(whole, value.cast("int")).alias("label"))
+    return raw.select("index", whole_number(F.col("label_text")).alias("label"))
