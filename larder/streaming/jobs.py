@@ -24,7 +24,7 @@ from larder.plans.users import round_half_up_avg
 from larder.schemas import RECIPE_COLUMNS
 from larder.sources.notices import flatten_records, records_of
 from larder.streaming import sink
-from larder.streaming.ratings import latest_rating_changes
+from larder.streaming.ratings import current_ratings, summary_of
 
 
 def stream_table(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -78,9 +78,9 @@ def start_notice_stream(notices: DataFrame, out: NoticeOutputs, checkpoint: str,
     state; every batch emits the notices it touched. Redeliveries in later batches
     only touch a notice again, which rewrites the same record rows.
     """
-    per_notice = (notices.groupBy("notice_id")
-                         .agg(F.min("arrived_at").alias("arrived_at"),
-                              F.min("body").alias("body")))
+    first = F.min(F.struct("arrived_at", "body")).alias("_first")
+    per_notice = (notices.groupBy("notice_id").agg(first)
+                         .select("notice_id", "_first.arrived_at", "_first.body"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_records", records_of(F.col("body"))).persist()
@@ -185,32 +185,19 @@ def start_rating_stream(feedback: DataFrame, out_root: str, checkpoint: str,
                         trigger_once: bool = True) -> StreamingQuery:
     """Keep each recipe's current rating count and average as feedback streams in.
 
-    The latest rating per (user, recipe) lives in the stream's state; every change
-    is emitted as a delta (count change, stars change) for its recipe. Each batch
-    adds its summed deltas to the previous summary and writes the new summary as its
-    own version, so a replayed batch rebuilds the same version.
+    The latest rating per (user, recipe) lives in the stream's state (a native
+    streaming aggregation, see ``larder.streaming.ratings``). The query runs in
+    complete mode: every micro-batch sees the whole current state, reduces it
+    map-side to one (n, total) row per recipe and writes that summary as its own
+    version, so a replayed batch rebuilds the same version from the same state.
+    Each batch costs one scan of the state on the JVM, with no per-key Python.
     """
-    deltas = latest_rating_changes(feedback)
+    current = current_ratings(feedback)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        change = (batch.groupBy("recipe_row")
-                       .agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum")))
-        prev_path = sink.last_batch_before(spark, f"{out_root}/summary", batch_id)
-        if prev_path is None:
-            merged = change.select("recipe_row", F.col("dn").alias("n"),
-                                   F.col("dsum").alias("total"))
-        else:
-            prev = spark.read.parquet(prev_path)
-            merged = (prev.join(change, "recipe_row", "full_outer")
-                          .select("recipe_row",
-                                  (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0)))
-                                  .alias("n"),
-                                  (F.coalesce("total", F.lit(0)) + F.coalesce("dsum", F.lit(0)))
-                                  .alias("total")))
-        sink.write_batch(merged.where(F.col("n") > 0), f"{out_root}/summary", batch_id)
-
-    return _start(deltas, checkpoint, handle, trigger_once)
+        sink.write_batch(summary_of(batch), f"{out_root}/summary", batch_id)
+
+    return _start(current, checkpoint, handle, trigger_once, output_mode="complete")
 
 
 def read_rating_summary(spark: SparkSession, out_root: str) -> DataFrame:

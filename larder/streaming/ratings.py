@@ -1,61 +1,36 @@
 """Streaming state for the rating summary: the latest rating per (user, recipe).
 
 Feedback files may arrive in any order, so a rating can be superseded by an older
-file arriving later or not at all; the state keeps, per (user, recipe), the rating
-row with the highest (given_at, feedback_id) seen so far. Whenever that row changes
-the operator emits a delta for the recipe: +1 user and +stars for a first rating,
-or 0 users and the stars difference for a replaced one. Keys are (user, recipe)
-pairs, so a recipe with a large share of the feedback is spread over many keys.
+file arriving later, or never. The stream keeps, per (user, recipe), the rating row
+with the highest (given_at, feedback_id) seen so far, as a native streaming
+aggregation: the state lives in Spark's state store on the JVM, each micro-batch is
+reduced map-side before it reaches the state, and keys are (user, recipe) pairs, so
+a recipe with a large share of the feedback is spread over many keys and tasks.
+Exact repeats never change a maximum, so they change nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-DELTA_SCHEMA = "recipe_row long, dn long, dsum long"
-STATE_SCHEMA = "ts long, fid long, stars long"
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for ts, fid, stars in pdf[["ts", "fid", "stars"]].itertuples(index=False, name=None):
-            if best is None or (ts, fid) > (best[0], best[1]):
-                best = (int(ts), int(fid), int(stars))
-    if best is None:
-        return
-    if state.exists:
-        old = state.get
-        if (best[0], best[1]) <= (old[0], old[1]):
-            return
-        dn, dsum = 0, best[2] - old[2]
-    else:
-        dn, dsum = 1, best[2]
-    state.update(best)
-    if dn or dsum:
-        yield pd.DataFrame({"recipe_row": [int(key[1])], "dn": [dn], "dsum": [dsum]})
-
-
-# Ship this module's code with the state function, so workers need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def latest_rating_changes(feedback: DataFrame) -> DataFrame:
-    """Streaming (recipe_row, dn, dsum) deltas of the current rating per user/recipe.
-
-    Only rows that set a rating (stars 1..5) take part; exact repeats never win over
-    themselves, so they emit nothing.
+
+
+def current_ratings(feedback: DataFrame) -> DataFrame:
+    """Streaming (user_id, recipe_row, latest): the winning rating row per pair.
+
+    ``latest`` is the struct (given_at, feedback_id, stars) of the newest row that
+    sets a rating (stars 1..5); struct ordering compares given_at, then feedback_id.
+    """
+    rates = feedback.where(F.col("stars").between(1, 5))
+    latest = F.max(F.struct("given_at", "feedback_id", F.col("stars").cast("long").alias("stars")))
+    return rates.groupBy("user_id", "recipe_row").agg(latest.alias("latest"))
+
+
+def summary_of(current: DataFrame) -> DataFrame:
+    """(recipe_row, n, total) over a table of current ratings per (user, recipe).
+
+    A partial aggregation: every task reduces its pairs to one row per recipe before
+    the shuffle, so the popular recipe costs one row per task, not one per user.
     """
-    rates = feedback.where(F.col("stars").between(1, 5)).select(
-        "user_id", "recipe_row", F.unix_micros("given_at").alias("ts"),
-        F.col("feedback_id").alias("fid"), F.col("stars").cast("long").alias("stars"))
-    return rates.groupBy("user_id", "recipe_row").applyInPandasWithState(
-        _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return current.groupBy("recipe_row").agg(F.count(F.lit(1)).alias("n"),
+                                             F.sum("latest.stars").alias("total"))
