@@ -36,10 +36,12 @@ def distinct_vocabulary(spark: SparkSession, tables_dir: str, file_id: int = 3)
 
 
 def merge_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The union of the term sets of every vocabulary file version."""
-    files = raw(spark, tables_dir, "vocab_files")
-    ids = [r[0] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
-    return se.merge_vocabulary(*[se.distinct_vocabulary(files, i) for i in ids])
+    """The union of the term sets of every vocabulary file version.
+
+    Cleaning is row by row, so the union of the per-file term sets is the clean term
+    set of all files' pieces: one scan and one distinct, however many versions exist.
+    """
+    return se.vocabulary(raw(spark, tables_dir, "vocab_files"))
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ the catalog. This operator instead
 2. joins each set only on its rarest term (smallest document frequency) and checks
    the remaining terms against the recipe's term array, so the join emits at most
    df(rarest term) rows per set;
-3. salts that join: postings are spread over ``salt`` buckets by recipe key and the
-   small set side is replicated per bucket, so a term held by a third of the
-   catalog is still split across many tasks.
+3. broadcasts the probe table (one row per distinct set) when a row count shows it
+   is small, so the recipe postings are joined where they are read and never
+   shuffled;
+4. otherwise salts a shuffle join: postings are spread over ``salt`` buckets by
+   recipe key and the set side is replicated per bucket, so a term held by a third
+   of the catalog is still split across many tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import ingredient_terms, ingredient_tokens
+from larder.session import materialize
 
 DEFAULT_SALT = 16
 
+# The probe table (set key, probe term, wanted terms) is broadcast up to this many rows.
+MAX_BROADCAST_PROBES = 200_000
+
 
 def recipe_terms(recipes: DataFrame, mode: str = "token", column: str = "ingredient") -> DataFrame:
     """(index, rating, terms): the distinct match terms of every recipe.
@@ -45,7 +52,8 @@ def set_key(terms_col) -> F.Column:
     return F.array_join(F.array_sort(F.array_distinct(terms_col)), "\u0001")
 
 
-def match_sets(sets: DataFrame, rterms: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
+def match_sets(sets: DataFrame, rterms: DataFrame, salt: int = DEFAULT_SALT,
+               max_broadcast: int = MAX_BROADCAST_PROBES) -> DataFrame:
     """Recipes containing every term of each set.
 
     sets: (set_key, terms) with distinct, non-empty term arrays.
@@ -58,13 +66,15 @@ def match_sets(sets: DataFrame, rterms: DataFrame, salt: int = DEFAULT_SALT) ->
                 .withColumn("df", F.coalesce("df", F.lit(0)))
                 .groupBy("set_key")
                 .agg(F.min_by("term", F.struct("df", "term")).alias("probe")))
-    probes = (sets.join(pick, "set_key")
-                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
-    postings = (rterms.select("index", "rating", "terms", F.explode("terms").alias("probe"))
-                      .withColumn("_salt", F.pmod(F.xxhash64("index"), F.lit(salt))))
-    joined = postings.join(probes.select("set_key", "probe", "_salt",
-                                         F.col("terms").alias("_want")),
-                           ["probe", "_salt"])
+    probes = materialize(sets.join(pick, "set_key")
+                             .select("set_key", "probe", F.col("terms").alias("_want")))
+    postings = rterms.select("index", "rating", "terms", F.explode("terms").alias("probe"))
+    if probes.limit(max_broadcast + 1).count() <= max_broadcast:
+        joined = postings.join(F.broadcast(probes), "probe")
+    else:
+        salted = probes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        joined = (postings.withColumn("_salt", F.pmod(F.xxhash64("index"), F.lit(salt)))
+                          .join(salted, ["probe", "_salt"]))
     hit = F.size(F.array_except("_want", "terms")) == 0
     return joined.where(hit).select("set_key", "index", "rating")
 
