@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import strip_ws, tokens
 from larder.operators.containment import match_sets, recipe_terms, set_key
 from larder.operators.grouping import broadcast_if_small, rating_order, top_k_per_group
+from larder.session import materialize
 
 PHOTO = ["bucket", "object_key"]
 
@@ -156,10 +157,14 @@ def plan_photo_search(requests: DataFrame, recipes: DataFrame, mode: str = "toke
     """Match photo term lists against the catalog, solving each term set once.
 
     requests: (bucket, object_key, terms) with terms null or non-empty.
+
+    The request table feeds both the distinct term sets and the final per-photo
+    join, so it is materialized once rather than rebuilt from the label scan twice.
     """
     if course is not None:
         recipes = recipes.where(course_matches(course, mode))
-    req = requests.withColumn("set_key", F.when(F.col("terms").isNotNull(), set_key("terms")))
+    req = materialize(requests.withColumn(
+        "set_key", F.when(F.col("terms").isNotNull(), set_key("terms"))))
     sets = (req.where(F.col("set_key").isNotNull())
                .select("set_key", F.array_distinct("terms").alias("terms"))
                .dropDuplicates(["set_key"]))
