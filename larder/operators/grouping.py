@@ -31,12 +31,15 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """The first ``k`` rows of every group by ``order``, numbered 0..k-1 in ``rank``.
 
     Spark plans ``row_number() <= k`` as a group limit that is applied before the
-    shuffle too, so a large group sends at most k rows per map task.
+    shuffle too, so a large group sends at most k rows per map task. The filter must
+    compare the row number itself: a filter on an expression of it (such as the
+    0-based rank) is not recognised as a group limit.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    return (df.withColumn(rank, F.row_number().over(w) - 1)
-              .where(F.col(rank) < k)
-              .withColumn(rank, F.col(rank).cast("int")))
+    return (df.withColumn("_topk_rn", F.row_number().over(w))
+              .where(F.col("_topk_rn") <= k)
+              .withColumn(rank, (F.col("_topk_rn") - 1).cast("int"))
+              .drop("_topk_rn"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
