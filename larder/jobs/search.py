@@ -57,6 +57,11 @@ def ingredient_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.ingredient_frequencies(recipes(spark, tables_dir))
 
 
+def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipes, rated recipes and mean rating per course and cuisine tag."""
+    return se.tag_counts(recipes(spark, tables_dir))
+
+
 def confident_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each photo's most confident labels at or above the threshold."""
     return se.confident_labels(raw(spark, tables_dir, "image_labels"))

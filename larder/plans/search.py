@@ -257,6 +257,24 @@ def ingredient_frequencies(recipes: DataFrame) -> DataFrame:
                    .groupBy("term").agg(F.count(F.lit(1)).alias("recipes")))
 
 
+def tag_counts(recipes: DataFrame) -> DataFrame:
+    """(kind, tag, recipes, rated, mean_rating) per course or cuisine tag.
+
+    kind is the course_cuisine key ('course', 'cuisine'); tags are trimmed and
+    lower-cased, as tag filtering compares them, and counted once per recipe. These
+    are the counts behind the browse filters. Tags are made distinct within each
+    recipe (no shuffle) and the counts are a partial aggregation, so a tag carried by
+    most recipes is summed map-side.
+    """
+    pairs = F.flatten(F.transform(F.map_entries("course_cuisine"), lambda e: F.transform(
+        e["value"], lambda v: F.struct(e["key"].alias("kind"), _norm(v).alias("tag")))))
+    per_recipe = F.array_distinct(F.filter(pairs, lambda p: p["tag"] != ""))
+    return (recipes.select("rating", F.explode(per_recipe).alias("p"))
+                   .groupBy(F.col("p.kind").alias("kind"), F.col("p.tag").alias("tag"))
+                   .agg(F.count(F.lit(1)).alias("recipes"), F.count("rating").alias("rated"),
+                        F.avg("rating").alias("mean_rating")))
+
+
 def name_matches(recipes: DataFrame, text: str) -> DataFrame:
     """Recipes whose name holds every letter-or-digit token of ``text`` (case-blind).
     A text with no tokens matches every recipe."""
