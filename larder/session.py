@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: UTC timestamps, adaptive execution
-# (coalescing, skew-join splitting) and Arrow-batched Python UDFs.
+# (coalescing, skew-join splitting), Arrow-batched Python UDFs, and Spark's cleaner
+# removing a checkpoint's files once nothing refers to it (streams checkpoint small
+# tables every micro-batch).
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
