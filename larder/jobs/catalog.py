@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.common import catalog_build, flat_catalog, raw, recipes
+from larder.operators.grouping import page
 from larder.plans import catalog as cat
 from larder.plans import records as rec
 from larder.plans import users
@@ -124,7 +125,7 @@ def recipes_by_key(spark: SparkSession, tables_dir: str, keys: list[int] | None
 
 def catalog_page(spark: SparkSession, tables_dir: str, offset: int = 0, size: int = 5) -> DataFrame:
     """One page of the catalog in key order."""
-    return recipes(spark, tables_dir).orderBy("index").offset(offset).limit(size)
+    return page(recipes(spark, tables_dir), [F.col("index")], offset, size)
 
 
 def append_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
