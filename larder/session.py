@@ -28,6 +28,10 @@ DEFAULT_CONF = {
 }
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "larder",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
@@ -46,6 +50,11 @@ def build_session(master: str | None = None, app_name: str = "larder",
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # Streaming state (latest rating per user and recipe, deduplication keys) grows
+    # with the number of distinct keys; RocksDB keeps it off the JVM heap. A store
+    # the cluster already names is left alone.
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     named = (spark.conf.get("spark.checkpoint.dir", None)
              or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
     if checkpoint_dir and not named:
