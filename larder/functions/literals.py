@@ -15,6 +15,7 @@ from __future__ import annotations
 import ast
 import json
 import sys
+import warnings
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -55,7 +56,11 @@ def _is_number(v) -> bool:
 def _canonical(kind: str, text: str) -> str | None:
     """JSON text for a Python literal of the expected shape, else None."""
     try:
-        v = ast.literal_eval(text)
+        # Cells such as '\/' are invalid escapes to Python, which warns on each one
+        # while still reading it; the warning is about the data, not the code.
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", SyntaxWarning)
+            v = ast.literal_eval(text)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
     if kind == "str_list":

@@ -10,6 +10,7 @@ import ast
 import hashlib
 import json
 import unicodedata
+import warnings
 
 AXES = ("sweet", "meaty", "salty", "bitter", "sour", "piquant")
 
@@ -22,7 +23,9 @@ def lit(s):
     if s is None or s == "":
         return None
     try:
-        return ast.literal_eval(s)
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", SyntaxWarning)
+            return ast.literal_eval(s)
     except Exception:
         return None
 
