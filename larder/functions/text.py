@@ -49,10 +49,6 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, _WS_EDGES, "")
 
 
-def is_blank(text: Column) -> Column:
-    return text.rlike(_WS_ONLY)
-
-
 def tokens(text: Column) -> Column:
     """Lower-cased runs of letters and digits, in order, empties dropped."""
     return F.filter(F.split(F.lower(text), _TOKEN_SEP), lambda t: t != "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +111,3 @@ def member_means(features: DataFrame, assignments: DataFrame, key: str = "index"
     aggs = [F.avg(F.col(column)[i].cast("double")).alias(f"m{i}") for i in range(dim)]
     return (joined.groupBy(label).agg(F.count(F.lit(1)).alias("n"), *aggs)
                   .select(label, "n", F.array(*[F.col(f"m{i}") for i in range(dim)]).alias("mean")))
-
-
-def vector_column_to_array(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, vector_to_array(F.col(column)))
