@@ -177,3 +177,30 @@ def test_stream_recommend_equals_batch_in_any_batching(spark, sf_small):
     assert streamed.count() == batch.count()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_rating_stream_whole_table_in_pieces(spark, sf_small):
+    feedback = pq.read_table(f"{sf_small}/recipe_feedback.parquet")
+    ids = feedback.column("feedback_id")
+    src = tempfile.mkdtemp(prefix="larder-test-feedback-")
+    work = tempfile.mkdtemp(prefix="larder-test-stream-")
+    schema = spark.read.parquet(f"{sf_small}/recipe_feedback.parquet").schema
+
+    def run():
+        feed = sj.stream_table(spark, src, schema, max_files_per_trigger=1)
+        sj.start_rating_stream(feed, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        return sj.read_rating_summary(spark, f"{work}/out")
+
+    # four files by id, the last one first; a restart adds the rest and a repeat of one
+    parts = [feedback.filter(pc.equal(pc.bit_wise_and(ids, 3), p)) for p in range(4)]
+    pq.write_table(parts[3], f"{src}/a.parquet")
+    pq.write_table(parts[1], f"{src}/b.parquet")
+    run()
+    pq.write_table(parts[0], f"{src}/c.parquet")
+    pq.write_table(parts[2], f"{src}/d.parquet")
+    pq.write_table(parts[1], f"{src}/e.parquet")
+    got = run()
+    want = users.rating_summary(users.latest_feedback(
+        spark.read.parquet(f"{sf_small}/recipe_feedback.parquet")))
+    assert got.count() == want.count()
+    assert _as_set(got) == _as_set(want)
