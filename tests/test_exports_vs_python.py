@@ -1,6 +1,7 @@
 """Export round trips, detail-cell extraction, decimals and submissions against plain
 Python over the same tables."""
 
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -95,3 +96,21 @@ def test_course_search_never_finds_more(spark, sf_small):
         else:
             assert total <= wide[up]
             assert (code == 1) == (total == 0)
+
+
+def test_json_responses(spark, sf_small, world):
+    con, _, recipes = world
+    terms = {(b, k): list(t) for b, k, t in con.sql(sql_text("photo_terms")).fetchall()}
+    bodies = [b for (b,) in con.sql("SELECT body FROM upload_notices").fetchall()]
+    want = brute.search(brute.upload_keys(bodies), terms, recipes)
+    got = {(r["bucket"], r["object_key"]): (r["status_code"], json.loads(r["body"]))
+           for r in search.json_responses(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for up, w in want.items():
+        status, body = got[up]
+        assert status == 200
+        if w["error_code"] is not None:
+            assert body == {"error_code": w["error_code"]}, up
+        else:
+            assert body == {"recipe_name": w["recipe_name"], "recipe_url": w["recipe_url"],
+                            "recipe_cuisine": w["recipe_cuisine"]}, up
