@@ -17,16 +17,18 @@ from larder.functions.literals import decode_literal_columns
 from larder.functions.text import strip_outer_quotes
 from larder.schemas import FLAVOR_AXES, RECIPE_COLUMNS
 
-_DIGITS = r"^[0-9]{1,9}$"
+_DIGITS = r"^[0-9]+$"
 
 
 def digits_as_int(text: Column) -> Column:
-    """An int for text made only of ASCII digits ('4.0', '' and ' 4' give null)."""
-    return F.when(text.rlike(_DIGITS), text.cast("int"))
+    """An int for text made only of ASCII digits, leading zeros allowed ('4.0', ''
+    and ' 4' give null, as does a value too large for an int)."""
+    return F.when(text.rlike(_DIGITS), text.try_cast("int"))
 
 
 def digits_as_long(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("long"))
+    """A long for text made only of ASCII digits, leading zeros allowed."""
+    return F.when(text.rlike(_DIGITS), text.try_cast("long"))
 
 
 def decode_detail_cells(df: DataFrame, attributes: str, flavors: str, images: str,

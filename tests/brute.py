@@ -68,8 +68,11 @@ def dec_str_list(s):
     return None
 
 
-def digits(s):
-    return int(s) if isinstance(s, str) and s.isascii() and s.isdigit() and len(s) <= 9 else None
+def digits(s, bits=32):
+    if not (isinstance(s, str) and s.isascii() and s.isdigit()):
+        return None
+    v = int(s)
+    return v if v < 2 ** (bits - 1) else None
 
 
 def load_catalog(flat_rows):

@@ -6,9 +6,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from compare import duck, sql_text
+from pyspark.sql import functions as F
 
 import brute
 from larder.jobs import catalog, clustering, search
+from larder.plans.records import digits_as_int, digits_as_long
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,56 @@ def test_json_responses(spark, sf_small, world):
         else:
             assert body == {"recipe_name": w["recipe_name"], "recipe_url": w["recipe_url"],
                             "recipe_cuisine": w["recipe_cuisine"]}, up
+
+
+def _reason(d):
+    ref_key = brute.digits(d["ref"], 64)
+    rating = brute.digits(d["rating"])
+
+    def empty(c):
+        return d[c] is None or d[c] == ""
+    decoded = (brute.dec_list_map(d["attributes"]) if d["attributes"] is not None else None,
+               brute.dec_flavor(d["flavors"]) if d["flavors"] is not None else None,
+               brute.dec_str_map(d["images"]) if d["images"] is not None else None,
+               brute.dec_str_list(d["amounts"]) if d["amounts"] is not None else None)
+    if ref_key is None:
+        reason = "bad_ref"
+    elif empty("flavors"):
+        reason = "no_flavor"
+    elif empty("images"):
+        reason = "no_image"
+    elif rating is None:
+        reason = "bad_rating"
+    elif any(x is None for x in decoded):
+        reason = "bad_literal"
+    elif "90" not in decoded[2]:
+        reason = "no_thumbnail"
+    else:
+        reason = None
+    return ref_key, rating, reason
+
+
+def test_validate_detail_rows(spark, sf_small, world):
+    con, _, _ = world
+    rel = con.sql("SELECT line_no, ref, attributes, flavors, images, rating, amounts "
+                  "FROM recipe_details")
+    want = {}
+    for row in rel.fetchall():
+        d = dict(zip(rel.columns, row))
+        want[d["line_no"]] = _reason(d)
+    got = {r["line_no"]: (r["ref_key"], r["rating_value"], r["reason"])
+           for r in catalog.validate_detail_rows(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_digit_cells_allow_leading_zeros(spark):
+    cells = ["0004", "4", "4.0", "", " 4", "+4", "٤", "2147483648", "0000000000000000000012",
+             "9223372036854775808", None]
+    df = spark.createDataFrame([(c,) for c in cells], "t string")
+    got = [(r["i"], r["l"]) for r in df.select(digits_as_int(F.col("t")).alias("i"),
+                                               digits_as_long(F.col("t")).alias("l")).collect()]
+    want = [(brute.digits(c), brute.digits(c, 64)) for c in cells]
+    assert got == want
+    # leading zeros are fine; a value past the type's range is not
+    assert got[0] == (4, 4) and got[8] == (12, 12)
+    assert got[7] == (None, 2147483648) and got[9] == (None, None)
