@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import functions as F
 
 import brute
 from larder.operators import kmeans
@@ -87,3 +89,21 @@ def test_feature_shape(spark):
     df = spark.createDataFrame([(0, [1.0] * 6), (1, [1.0] * 5)], "index long, features array<float>")
     row = cl.feature_matrix_shape(df).first()
     assert (row["rows"], row["min_dim"], row["max_dim"]) == (2, 5, 6)
+
+
+def test_wide_vector_laws(spark, sf_small):
+    emb = spark.read.parquet(f"{sf_small}/embeddings.parquet")
+    ok = (F.size("embedding") == 64) & F.forall("embedding", lambda x: x.isNotNull())
+    feats = emb.where(ok).select("vec_id", F.col("embedding").alias("features"))
+    result = cl.cluster(feats, k=6, seed=0, key="vec_id", places=None)
+    cents = np.array(result.centroids, dtype=np.float64)
+    rows = feats.collect()
+    x = np.array([r["features"] for r in rows], dtype=np.float64)
+    labels = {r["vec_id"]: r["label"] for r in result.assignments.collect()}
+    got = np.array([labels[r["vec_id"]] for r in rows])
+    d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+    assert np.array_equal(got, d.argmin(axis=1))
+    for j in range(6):
+        members = x[got == j]
+        assert len(members) > 0
+        assert np.all(np.abs(members.mean(axis=0) - cents[j]) < 1e-3), j
