@@ -1,10 +1,14 @@
-"""File readers: ragged ingredient text, the vocabulary file, object listings."""
+"""File readers: ragged ingredient text, the vocabulary file, object listings, and
+the UTC reading of upload event times."""
 
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from larder.plans import search as se
 from larder.plans.catalog import parse_ingredient_lines
+from larder.sources.notices import utc_timestamp
 from larder.sources.text_files import list_files, read_ingredient_file, read_vocabulary_file
 
 
@@ -59,3 +63,19 @@ def test_list_files(spark):
     assert got == {"a.jpg": 5, "b.jpg": 1}
     jpgs = {os.path.basename(r["path"]) for r in list_files(spark, folder, "*.jpg").collect()}
     assert jpgs == {"a.jpg", "b.jpg"}
+
+
+def test_event_times_are_utc_in_any_session_zone(spark):
+    cells = ["2025-06-01T09:07:44.948Z", "2025-06-01T09:07:44", "2025-06-01T11:07:44+02:00",
+             "2025-06-01 09:07:44", "2025-06-01T09:07:44.948z", "garbage", "", None]
+    want = [1748768864948000, 1748768864000000, 1748768864000000, 1748768864000000,
+            1748768864948000, None, None, None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([(c,) for c in cells], "t string")
+            got = [r[0] for r in df.select(F.unix_micros(utc_timestamp(F.col("t")))).collect()]
+            assert got == want, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
