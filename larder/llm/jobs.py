@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import bpe, minhash, quality, sharding
+from larder.llm import bpe, minhash, mixing, quality, sharding, toxicity
 from larder.tables import read_table
 
 
@@ -29,3 +29,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen shards of equal row counts along source, language and size."""
     return sharding.document_shards(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of 150 % of all words takes, by source weights."""
+    return mixing.mixed_counts(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
