@@ -6,10 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import bpe, minhash, mixing, quality, sharding, toxicity
+from larder.llm import bpe, minhash, mixing, quality, repeats, sharding, toxicity
 from larder.tables import read_table
 
 
+def default_ranks_path() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, and whether it is the one to keep."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
@@ -17,8 +22,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts and digests of every document; the rank file defaults to the one in TOKENIZER_DIR."""
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return bpe.token_digests(read_table(spark, tables_dir, "documents"), path)
+    return bpe.token_digests(read_table(spark, tables_dir, "documents"), ranks_path or default_ranks_path())
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +43,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones."""
     return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur more than once."""
+    return repeats.repeat_digests(read_table(spark, tables_dir, "documents"))

@@ -190,3 +190,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, words: int = 5,
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each linked group, the smallest doc_id stays.
+
+    Here every row is a document of its own, so of repeated rows one stays. Texts without
+    words are never duplicates.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options)
+    linked = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    kept = linked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(stage(kept.select("_row"), "kept-rows"), "_row").select(docs.columns)

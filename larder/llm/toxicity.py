@@ -179,7 +179,7 @@ def fit(texts: DataFrame, landmarks: int = LANDMARKS) -> Model:
     word = F.explode(F.array_distinct(F.concat(words, *stems))).alias("word")
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     total = texts.agg(F.coalesce(toxic, F.lit(0)), F.coalesce(clean, F.lit(0))).first()
-    if 0 in total:
+    if 0 in tuple(total):
         share = (total[0] + 1) / (sum(total) + 2)
         return Model(["-"], np.zeros((_POOLS, _POOLS)), np.zeros(_POOLS + 1), 0.0, float(np.log(share / (1 - share))))
     ratio = F.log(((toxic + 0.5) / total[0]) / ((clean + 0.5) / total[1]))
@@ -264,3 +264,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     model = fit(training_texts(docs, labels, ~held_out))
     scored = score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the texts whose toxicity is ``threshold`` or more."""
+    model = fit(training_texts(docs, labels, F.coalesce(fold("doc_id", 3) != 1, F.lit(False))))
+    return score(docs, model, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from larder.llm.components import components
-from larder.llm.minhash import near_duplicates
+from larder.llm.minhash import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, band int"
 
@@ -77,3 +77,14 @@ def test_components_of_a_long_chain(spark):
     got = components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == {i: 0 for i in range(201)} | {500: 500, 900: 900, 901: 900}
     assert len(got) == 204
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = edited_copies(4, 10, 5)
+    rows = [(1000 - i, *r[1:]) for i, r in enumerate(rows)]
+    groups = all_pairs(rows)
+    extra = [rows[0], (None, "alone in here", None, None), (None, None, None, None), (None, rows[1][1], None, None)]
+    docs = spark.createDataFrame(rows + extra, SCHEMA)
+    got = without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in got.collect()) == sorted([*map(str, set(groups.values())), "None", "None"])
