@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.llm import bpe, minhash, mixing, quality, repeats, sharding, toxicity
+from larder.llm import bpe, language_model, minhash, mixing, neighbours, quality, repeats, sharding, toxicity, warc
 from larder.tables import read_table
 
 
@@ -48,3 +49,20 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the 200-byte strings that occur more than once."""
     return repeats.repeat_digests(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives, normalised and read back."""
+    pages = read_table(spark, tables_dir, "pages")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return warc.archived_pages(pages.select("page_id", "url", "html", place.alias("row")))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of four fifths of them."""
+    return language_model.model_scores(read_table(spark, tables_dir, "documents"))
