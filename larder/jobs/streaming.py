@@ -17,7 +17,12 @@ from larder.tables import table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """A table as a stream: a folder of part files is read as it is, a single file
+    through its parent folder, since Spark streams folders only."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if sink.is_folder(spark, path):
+        return sj.stream_table(spark, path, schema)
     return sj.stream_table(spark, tables_dir, schema, glob=f"{name}.parquet")
 
 

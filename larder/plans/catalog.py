@@ -21,9 +21,6 @@ from larder.operators.numbering import dense_index
 DETAIL_CELLS = {0: "ref", 1: "attributes", 4: "flavors", 6: "images", 7: "rating",
                 12: "image_url", 13: "amounts"}
 
-# Canonical decimal text of a non-negative key short enough to be a long.
-_DECIMAL_KEY = r"^(?:0|[1-9][0-9]{0,17})$"
-
 
 def parse_ingredient_lines(lines: DataFrame) -> DataFrame:
     """(row_no, line) -> (row_no, name, ingredient, status).
@@ -51,7 +48,8 @@ def key_as_long(ref: Column) -> Column:
     Comparing this long with a row number is the same as comparing the text with the
     row number's decimal text ('07' and ' 7' name nothing) but hashes and sorts faster.
     """
-    return F.when(ref.rlike(_DECIMAL_KEY), ref.cast("long"))
+    key = ref.try_cast("long")
+    return F.when(key.cast("string") == ref, key)
 
 
 def join_details_to_lines(parsed: DataFrame, details: DataFrame) -> DataFrame:

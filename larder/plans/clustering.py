@@ -60,8 +60,9 @@ def cluster(features: DataFrame, k: int = 6, seed: int = 0, key: str = "index",
 def publish_assignments(assignments: DataFrame, path: str) -> DataFrame:
     """Write (index, label) split into one folder per label, replacing any earlier
     publication, and return the published rows. Reading one label prunes to its
-    folder."""
-    (assignments.select("index", "label").repartition("label")
+    folder. Rebalancing keeps small clusters in one file and splits large ones over
+    many tasks."""
+    (assignments.select("index", "label").hint("rebalance", "label")
                 .write.mode("overwrite").partitionBy("label").parquet(path))
     spark = assignments.sparkSession
     return spark.read.parquet(path).select("index", F.col("label").cast("int"))

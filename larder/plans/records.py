@@ -17,7 +17,7 @@ from larder.functions.literals import decode_literal_columns
 from larder.functions.text import strip_outer_quotes
 from larder.schemas import FLAVOR_AXES, RECIPE_COLUMNS
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"  # $ would also match before a final line break
 
 
 def digits_as_int(text: Column) -> Column:

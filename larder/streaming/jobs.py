@@ -82,6 +82,9 @@ def start_notice_stream(notices: DataFrame, out: NoticeOutputs, checkpoint: str,
     per_notice = (notices.groupBy("notice_id").agg(first)
                          .select("notice_id", "_first.arrived_at", "_first.body"))
 
+    if labels is not None:  # a photo's repeated label rows are equal
+        labels = labels.dropDuplicates(PHOTO)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_records", records_of(F.col("body"))).persist()
         try:
@@ -164,17 +167,19 @@ def start_recommend_stream(requests: DataFrame, members: rc.ClusterMembers,
     distinct = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = rc.decode_taste_payloads(batch).persist()
+        batch = batch.persist()
         try:
-            sink.write_batch(decoded.where(~F.col("valid")).select("request_id", "user_id"),
+            _, valid = rc.parse_vector(F.col("payload"))
+            sink.write_batch(batch.where(~valid).select("request_id", "user_id", "payload"),
                              f"{out_root}/malformed", batch_id)
-            labelled = rc.nearest_cluster(decoded.where("valid"), centroids)
+            labelled = rc.nearest_cluster(rc.decode_taste_payloads(batch).where("valid"),
+                                          centroids)
             picks = rc.random_page(labelled, members, seed=seed)
             recs = rc.hydrate(picks, recipes).select("request_id", "rank", "label",
                                                     *RECIPE_COLUMNS)
             sink.write_batch(recs, f"{out_root}/recommendations", batch_id)
         finally:
-            decoded.unpersist()
+            batch.unpersist()
 
     return _start(distinct, checkpoint, handle, trigger_once)
 

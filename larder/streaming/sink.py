@@ -28,6 +28,12 @@ def _exists(spark: SparkSession, root: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All batch folders as one table with a ``batch_id`` column, or None if empty."""
     if not _exists(spark, root):

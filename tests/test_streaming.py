@@ -204,3 +204,15 @@ def test_rating_stream_whole_table_in_pieces(spark, sf_small):
         spark.read.parquet(f"{sf_small}/recipe_feedback.parquet")))
     assert got.count() == want.count()
     assert _as_set(got) == _as_set(want)
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, data_dir, scratch):
+    for name in ("upload_notices", "image_labels", "recipe_feedback"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (stream_jobs.dedupe_upload_notices, stream_jobs.stream_rating_summary):
+        from_folder, from_file = job(spark, scratch), job(spark, f"{data_dir}/sf0.001")
+        assert from_folder.count() > 0
+        assert from_folder.exceptAll(from_file).isEmpty() and from_file.exceptAll(from_folder).isEmpty()
+    attached = stream_jobs.attach_detections(spark, scratch)
+    assert attached.count() == attached.select("notice_id", "record_pos").distinct().count() > 0

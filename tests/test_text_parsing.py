@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from larder.functions.text import strip_ws, tokens
-from larder.plans.catalog import parse_ingredient_lines
+from larder.plans.catalog import key_as_long, parse_ingredient_lines
+from larder.plans.records import digits_as_int
 
 # (line, expected status, expected name, expected ingredients)
 CASES = [
@@ -43,3 +44,11 @@ def test_strip_and_tokens(spark):
     assert got[0]["a"] == "Olive Oil" and got[0]["t"] == ["olive", "oil"]
     assert got[1]["t"] == ["tomato", "sauce", "canned"]
     assert got[2]["a"] == "" and got[2]["t"] == []
+
+
+def test_keys_are_compared_exactly(spark):
+    texts = ["7", "7\n", " 7", "07", "9223372036854775807", "9223372036854775808", "", None, "7.0"]
+    refs = spark.createDataFrame([(t,) for t in texts], "ref string")
+    got = refs.select(key_as_long(F.col("ref")), digits_as_int(F.col("ref"))).collect()
+    assert [r[0] for r in got] == [7, None, None, None, 9223372036854775807, None, None, None, None]
+    assert [r[1] for r in got] == [7, None, None, 7, None, None, None, None, None]
