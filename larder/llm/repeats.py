@@ -31,7 +31,7 @@ from larder.llm.words import scramble
 
 LENGTH, GRAM = 200, 64
 #: Bytes of stretches per bucket, and starts looked at together in one text.
-BUCKET_BYTES, CHUNK = 2_000_000, 1 << 20
+BUCKET_BYTES, CHUNK = 1_000_000, 1 << 19
 #: Different stretches of one anchor up to which its bucket is sorted as a whole.
 MAX_STRETCHES = 5_000
 
@@ -74,7 +74,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = (k1, k2, first, starts, anchor, _signed(xxhash.xxh3_64_intdigest(text[first:first + starts + LENGTH - 1])))
                 for column, value in zip(columns, row):
                     column.append(value)
-            if len(columns[0]) > 200_000:
+            if len(columns[0]) > 50_000:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
                 columns = [[] for _ in names]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
