@@ -5,7 +5,7 @@ marks the buckets that hold anything, so finding the lowest rank takes three
 find-first-set steps whatever the vocabulary size. Pairs point at positions of a linked
 list of parts; an entry whose pair has changed since is skipped when it comes up. A
 pre-token of n bytes thus takes O(n log n) steps, also when it is a whole document
-without white space.
+without white space. Short pre-tokens share one queue, whose buckets then hold arrays.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +26,107 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
-#: Pre-tokens that a Python worker remembers, and the longest it remembers (characters).
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
+#: Pre-tokens that a Python worker remembers, the longest (bytes) merged side by side, and
+#: characters of text split at a time.
+REMEMBERED, SHORT, GROUP = 250_000, 64, 2_000_000
 
 
-class Merger(dict):
-    """Token ids of pre-tokens; a dict, so that those seen before cost one lookup.
+class Merger:
+    """Token ids of pre-tokens, remembered so that those seen before cost one lookup.
 
-    The rank queue's buckets and bitmaps are reused, since each pre-token leaves them
-    empty. ``words`` holds 256 bits each, one per rank; ``top`` has a bit per word that
-    isn't 0.
+    A queue's buckets are found through ``words``, 256 bits each and one per rank, and
+    ``top``, which has a bit per word that isn't 0. Every queue ends empty and is reused.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
         self.ranks = ranks
-        size = max(ranks.values()) + 1
-        self.buckets: list[list[int]] = [[] for _ in range(size)]
-        self.words = [0] * (size // 256 + 1)
+        self.known: dict[str, bytes] = {}
+        self.size = max(ranks.values()) + 2
+        self.buckets: list[list] = [[] for _ in range(self.size)]
+        self.words = [0] * (self.size // 256 + 1)
         self.bits = [1 << i for i in range(max(256, len(self.words)))]
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.merge(piece.encode("utf-8"))
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.single = np.array([ranks[bytes([i])] for i in range(256)] + [self.size - 1], np.int64)
+        pairs = sorted((left * self.size + right, rank) for token, rank in ranks.items() for i in range(1, len(token))
+                       if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None)
+        self.pairs, self.merged = np.array(pairs or [(-1, -1)], np.int64).T.copy()
+
+    def learn(self, pieces: set[str]) -> None:
+        """Remember the ids of all ``pieces`` (as int32 bytes)."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        data = [p.encode("utf-8") for p in new]
+        short = []
+        for i, piece in enumerate(data):
+            whole = self.ranks.get(piece)
+            if whole is None and len(piece) <= SHORT:
+                short.append(i)
+            else:
+                self.known[new[i]] = np.array([whole] if whole is not None else self.merge(piece), np.int32).tobytes()
+        for begin in range(0, len(short), 50_000):
+            part = short[begin:begin + 50_000]
+            self.known.update(zip([new[i] for i in part], self.merge_many([data[i] for i in part])))
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.merged[at], -1)
+
+    def merge_many(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of many short pre-tokens, merged side by side through one queue.
+
+        At every step each pre-token that has the lowest rank merges its leftmost such
+        pair, so none is treated otherwise than alone.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        owner = np.repeat(np.arange(len(pieces)), sizes + 1)
+        token = np.full(len(owner) + 1, self.size - 1)  # a slot that merges with nothing follows each
+        ends = np.cumsum(sizes + 1) - 1
+        inside = np.ones(len(owner), bool)
+        inside[ends] = False
+        token[:-1][inside] = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        current = np.full(len(token), -1)
+        buckets, words, bits, top = self.buckets, self.words, self.bits, 0
+        offered = np.arange(len(owner))
+        while True:
+            found = self._pair_ranks(token[offered], token[after[offered]])
+            current[offered] = found
+            able = found >= 0
+            offered, found = offered[able], found[able]
+            order = np.argsort(found, kind="stable")
+            offered, found = offered[order], found[order]
+            cuts = np.flatnonzero(found[1:] != found[:-1]) + 1
+            edges = [0, *cuts.tolist(), len(found)]
+            for rank, a, b in zip(found[edges[:-1]].tolist() if len(found) else (), edges, edges[1:]):
+                if not buckets[rank]:
+                    words[rank >> 8] |= bits[rank & 255]
+                    top |= bits[rank >> 8]
+                buckets[rank].append(offered[a:b])
+            if not top:
+                break
+            word = (top & -top).bit_length() - 1
+            lowest = words[word]
+            rank = word << 8 | (lowest & -lowest).bit_length() - 1
+            at = buckets[rank][0] if len(buckets[rank]) == 1 else np.unique(np.concatenate(buckets[rank]))
+            at = at[current[at] == rank]  # the others' pairs have changed since
+            first = np.ones(len(at), bool)
+            first[1:] = owner[at[1:]] != owner[at[:-1]]
+            buckets[rank] = [] if first.all() else [at[~first]]
+            if not buckets[rank]:
+                words[word] = lowest & (lowest - 1)
+                if not words[word]:
+                    top &= top - 1
+            at = at[first]
+            right = after[at]
+            token[at], token[right], current[right] = rank, -1, -1
+            after[at] = after[right]
+            before[after[at]] = at
+            offered = np.concatenate([at, before[at][before[at] >= 0]])
+        kept = np.flatnonzero(inside & (token[:-1] >= 0))
+        ids = token[kept].astype(np.int32).tobytes()
+        edges = (4 * np.searchsorted(kept, np.append(0, ends))).tolist()
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token: merge the lowest rank first, the leftmost pair within it."""
@@ -129,10 +202,17 @@ def _vocabulary(content: bytes) -> tuple[Merger, list[bytes]]:
     return Merger(ranks), tokens
 
 
-def encode_text(text: str, merger: Merger) -> np.ndarray:
-    """Token ids of a whole text."""
-    pieces = _SPLIT.findall(text)
-    return np.fromiter(chain.from_iterable(map(merger.__getitem__, pieces)), np.int32)
+def encode_texts(texts: list[str | None], merger: Merger) -> list[np.ndarray]:
+    """Token ids of whole texts; new pre-tokens of about GROUP characters are merged together."""
+    out, group, size = [], [], 0
+    for i, text in enumerate(texts):
+        group.append(_SPLIT.findall(text or ""))
+        size += len(text or "")
+        if size >= GROUP or i == len(texts) - 1:
+            merger.learn({piece for pieces in group for piece in pieces})
+            out += [np.frombuffer(b"".join(map(merger.known.__getitem__, pieces)), np.int32) for pieces in group]
+            group, size = [], 0
+    return out
 
 
 def _map_column(df: DataFrame, column: str, out: str, kind: pa.DataType, sql_kind: DataType, convert) -> DataFrame:
@@ -143,8 +223,8 @@ def _map_column(df: DataFrame, column: str, out: str, kind: pa.DataType, sql_kin
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
                 columns = part.columns
                 yield pa.record_batch([*columns[:-1], pa.array(convert(columns[-1]), kind)],
                                       names=part.schema.names)
@@ -160,7 +240,7 @@ def encode(docs: DataFrame, ranks_path: str, column: str = "text", out: str = "t
 
     def convert(texts: pa.Array) -> list[np.ndarray]:
         merger, _ = _vocabulary(content.value)
-        return [encode_text(text or "", merger) for text in texts.to_pylist()]
+        return encode_texts(texts.to_pylist(), merger)
     return _map_column(docs, column, out, pa.list_(pa.int32()), ArrayType(IntegerType()), convert)
 
 

@@ -30,7 +30,7 @@ GAP_WEIGHT = 0.5
 #: Word beginnings of these lengths can be landmarks too, for insults with many endings.
 _STEMS = (5, 6, 7)
 _OFFSETS = [(a, b) for a in range(1, 5) for b in range(a + 1, 6)]
-_CLOSE, _WIDTH, _REMEMBERED = (0.6, 0.75, 0.9), 32, 1_000_000
+_CLOSE, _WIDTH, _REMEMBERED = (0.6, 0.75, 0.9), 32, 400_000
 _POOLS = 1 + len(_CLOSE)  # the closest word, and how many words reach each closeness
 _EDGES = " \t\n\v\f\r.,;:!?\"'()[]{}#*$%&|<>@-_=+~^/\\"
 

@@ -7,7 +7,7 @@ import random
 import pytest
 import tiktoken
 
-from larder.llm.bpe import SPLIT_PATTERN, Merger, decode, encode, encode_text, parse_ranks, token_digests
+from larder.llm.bpe import SPLIT_PATTERN, Merger, decode, encode, encode_texts, parse_ranks, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +30,7 @@ def test_equals_the_library(ranks, library):
     rng, merger = random.Random(1), Merger(ranks)
     texts = ["", " ", "\n\n  x", "a" * 5000, "the" * 3000, "<|endoftext|>", "日本語 ñandú 🎉 x\x1c", "it's we'LL"]
     texts += ["".join(rng.choices("aabeth é.\n1", k=rng.randint(1, 300))) for _ in range(200)]
-    for text in texts:
-        assert encode_text(text, merger).tolist() == library.encode_ordinary(text)
+    assert [ids.tolist() for ids in encode_texts(texts, merger)] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_columns_and_odd_rows(spark, ranks_path, library):
