@@ -194,7 +194,7 @@ def fit(texts: DataFrame, landmarks: int = LANDMARKS) -> Model:
     values, vectors = np.linalg.eigh((alike + alike.T)[np.ix_(chosen, chosen)] / 2)
     root = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     names = [words[i] for i in chosen]
-    rows = _described(texts, names).orderBy("order").collect()
+    rows = sorted(_described(texts, names).collect(), key=lambda r: r.order)
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows], float)
     y = np.array([r.toxic == 1 for r in rows])
     basis = np.kron(np.eye(_POOLS), root)
