@@ -17,6 +17,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 
 #: Pre-tokens that a Python worker remembers, the longest (bytes) merged side by side, and
 #: characters of text split at a time.
-REMEMBERED, SHORT, GROUP = 250_000, 64, 2_000_000
+REMEMBERED, SHORT, GROUP = 250_000, 64, 4_000_000
 
 
 class Merger:
@@ -194,12 +195,12 @@ def _rank_file(spark: SparkSession, path: str):
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(content: bytes) -> tuple[Merger, list[bytes]]:
+def _vocabulary(content: bytes) -> tuple[Merger, pa.Array]:
     ranks = parse_ranks(content)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return Merger(ranks), tokens
+    return Merger(ranks), pa.array(tokens, pa.binary())
 
 
 def encode_texts(texts: list[str | None], merger: Merger) -> list[np.ndarray]:
@@ -215,7 +216,12 @@ def encode_texts(texts: list[str | None], merger: Merger) -> list[np.ndarray]:
     return out
 
 
-def _map_column(df: DataFrame, column: str, out: str, kind: pa.DataType, sql_kind: DataType, convert) -> DataFrame:
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
+def _map_column(df: DataFrame, column: str, out: str, sql_kind: DataType, convert) -> DataFrame:
     """Add ``out``, made by ``convert`` from each batch of ``column``, replacing a column of that name."""
     kept = df.drop(out)
     source = kept.withColumn(out, df[column])
@@ -223,11 +229,10 @@ def _map_column(df: DataFrame, column: str, out: str, kind: pa.DataType, sql_kin
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
                 columns = part.columns
-                yield pa.record_batch([*columns[:-1], pa.array(convert(columns[-1]), kind)],
-                                      names=part.schema.names)
+                yield pa.record_batch([*columns[:-1], convert(columns[-1])], names=part.schema.names)
     return source.mapInArrow(run, schema)
 
 
@@ -238,20 +243,22 @@ def encode(docs: DataFrame, ranks_path: str, column: str = "text", out: str = "t
     """
     content = _rank_file(docs.sparkSession, ranks_path)
 
-    def convert(texts: pa.Array) -> list[np.ndarray]:
+    def convert(texts: pa.Array) -> pa.Array:
         merger, _ = _vocabulary(content.value)
-        return encode_texts(texts.to_pylist(), merger)
-    return _map_column(docs, column, out, pa.list_(pa.int32()), ArrayType(IntegerType()), convert)
+        ids = encode_texts(texts.to_pylist(), merger)
+        return _lists(np.fromiter(map(len, ids), np.int64, len(ids)), pa.array(np.concatenate(ids)))
+    return _map_column(docs, column, out, ArrayType(IntegerType()), convert)
 
 
 def decode(docs: DataFrame, ranks_path: str, column: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the bytes that each row's token ids stand for; null ids decode to no bytes."""
     content = _rank_file(docs.sparkSession, ranks_path)
 
-    def convert(ids: pa.Array) -> list[bytes]:
+    def convert(ids: pa.Array) -> pa.Array:
         _, tokens = _vocabulary(content.value)
-        return [b"".join(map(tokens.__getitem__, row.values.to_pylist() if row.is_valid else ())) for row in ids]
-    return _map_column(docs, column, out, pa.binary(), BinaryType(), convert)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        return pc.binary_join(_lists(lengths, tokens.take(ids.flatten())), pa.scalar(b"", pa.binary()))
+    return _map_column(docs, column, out, BinaryType(), convert)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
