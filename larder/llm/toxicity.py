@@ -69,27 +69,38 @@ class WordKernel:
         self.place = np.zeros(1 << 18, np.int32)
         self.place[known] = np.arange(1, len(known) + 1)
         self.weights = np.vstack([np.zeros(len(landmarks), np.float32), weights[known] / np.sqrt(norm)]).astype(np.float32)
+        self.most = self.weights.max(axis=1)
 
-    def __call__(self, words: list[str]) -> np.ndarray:
-        """One row of kernel values, 0 to 1, per word; longer words count as overlapping parts."""
+    def __call__(self, words: list[str], floor: float = 0.0) -> np.ndarray:
+        """One row of kernel values, 0 to 1, per word; longer words count as overlapping parts.
+
+        A word whose values are all under ``floor`` may get zeros. Each triple's highest
+        weight in any landmark shows that for most words without working out every value.
+        """
         out = np.zeros((len(words), self.weights.shape[1]), np.float32)
         long = [i for i, w in enumerate(words) if len(w) > _WIDTH]
         for i in long:
             word = words[i]
             for start in range(0, len(word), 4096):
                 parts = [word[j:j + _WIDTH] for j in range(start, min(start + 4096, len(word)), _WIDTH // 2)]
-                out[i] = np.maximum(out[i], self(parts).max(axis=0))
+                out[i] = np.maximum(out[i], self(parts, floor).max(axis=0))
         short = np.array([i for i, w in enumerate(words) if len(w) <= _WIDTH], np.int64)
         for start in range(0, len(short), 20_000):
             rows = short[start:start + 20_000]
-            norm = np.zeros(len(rows))
+            norm, bound, found = np.zeros(len(rows)), np.zeros(len(rows)), []
             for codes, weight in _triples([words[i] for i in rows]):
                 norm += weight**2 * np.count_nonzero(codes, axis=1)
-                row, at = np.nonzero(places := self.place[codes])
+                places = self.place[codes]
+                bound += weight * self.most[places].sum(axis=1)
+                found.append((places, weight))
+            norm = np.sqrt(np.maximum(norm, 1e-9))
+            able = np.flatnonzero(bound >= 0.999 * floor * norm)  # a little less, for rounding
+            for places, weight in found:
+                row, at = np.nonzero(places := places[able])
                 if len(row):
                     first = np.flatnonzero(np.diff(row, prepend=-1))
-                    out[rows[row[first]]] += weight * np.add.reduceat(self.weights[places[row, at]], first, axis=0)
-            out[rows] /= np.sqrt(np.maximum(norm, 1e-9))[:, None]
+                    out[rows[able[row[first]]]] += weight * np.add.reduceat(self.weights[places[row, at]], first, axis=0)
+            out[rows] /= norm[:, None]
         return np.minimum(out, 1)
 
 
@@ -106,8 +117,9 @@ class Describer:
         if len(self.known) > _REMEMBERED:
             self.known, self.rows = {}, self.rows[:0]
         new = list({w for words in split for w in words if w not in self.known})
-        values = self.kernel([w.strip(_EDGES) for w in new])
-        near = values.max(axis=1, initial=0) >= _CLOSE[0] / 2
+        least = _CLOSE[0] / 2
+        values = self.kernel([w.strip(_EDGES) for w in new], least)
+        near = values.max(axis=1, initial=0) >= least
         places = np.where(near, np.cumsum(near) - 1 + len(self.rows), -1)
         self.known.update(zip(new, places.tolist()))
         self.rows = np.concatenate([self.rows, values[near]])
