@@ -70,16 +70,20 @@ def assign(features: DataFrame, centroids: Sequence[Sequence[float]], key: str =
 
 
 def fit(features: DataFrame, k: int = 6, seed: int = 0, column: str = "features",
-        max_iter: int = 300) -> KMeansModel:
+        max_iter: int = 3000) -> KMeansModel:
     """Fit k-means (k-means|| start) until no centroid moves.
 
     A tolerance of zero runs Lloyd iterations to a fixed point, where every centroid
-    is the mean of the points nearest to it.
+    is the mean of the points nearest to it. A fit that is still moving after
+    ``max_iter`` iterations raises an error.
     """
     data = features.select(array_to_vector(F.col(column)).alias("_vec"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec",
                 predictionCol="_pred")
-    return km.fit(data)
+    model = km.fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge in {max_iter} iterations; raise max_iter")
+    return model
 
 
 def model_centroids(model: KMeansModel) -> list[list[float]]:

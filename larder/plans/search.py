@@ -188,6 +188,18 @@ def per_photo(search: PhotoSearch, per_set: DataFrame, how: str = "inner") -> Da
     return search.requests.where(F.col("set_key").isNotNull()).join(per_set, "set_key", how)
 
 
+def _with_outcomes(search: PhotoSearch, per_set: DataFrame) -> DataFrame:
+    """Every request with its set's columns, null where it has no terms or no match.
+
+    Requests without terms skip the join, where their null key would meet in one task.
+    The per-set table is materialized and joined once, so adaptive execution can split
+    a term set that many photos share.
+    """
+    found = per_photo(search, materialize(per_set), "left")
+    without = search.requests.where(F.col("set_key").isNull())
+    return found.unionByName(without, allowMissingColumns=True)
+
+
 def search_responses(uploads: DataFrame, terms: DataFrame, recipes: DataFrame,
                      mode: str = "token", k: int = 5, course: str | None = None) -> DataFrame:
     """One row per distinct upload (bucket, object_key): error_code, total and the
@@ -195,8 +207,7 @@ def search_responses(uploads: DataFrame, terms: DataFrame, recipes: DataFrame,
     ups = uploads.select(*PHOTO).dropDuplicates(PHOTO)
     req = ups.join(terms, PHOTO, "left")
     s = plan_photo_search(req, recipes, mode, k, course)
-    out = (s.requests.join(s.set_totals, "set_key", "left")
-                     .join(s.set_responses, "set_key", "left"))
+    out = _with_outcomes(s, s.set_totals.join(s.set_responses, "set_key"))
     code = (F.when(F.col("terms").isNull(), F.lit(0))
              .when(F.coalesce(F.col("total"), F.lit(0)) == 0, F.lit(1)))
     ok = code.isNull()
@@ -215,7 +226,7 @@ def search_status(uploads: DataFrame, terms: DataFrame, recipes: DataFrame,
     ups = uploads.select(*PHOTO).dropDuplicates(PHOTO)
     req = ups.join(terms, PHOTO, "left")
     s = plan_photo_search(req, recipes, mode)
-    out = s.requests.join(s.set_totals, "set_key", "left")
+    out = _with_outcomes(s, s.set_totals)
     code = (F.when(F.col("terms").isNull(), F.lit(0))
              .when(F.coalesce(F.col("total"), F.lit(0)) == 0, F.lit(1)))
     return out.select(*PHOTO, code.cast("int").alias("error_code"))
