@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
+from larder.llm.memory import release_unused
+
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -233,6 +235,7 @@ def _map_column(df: DataFrame, column: str, out: str, sql_kind: DataType, conver
                 part = batch.slice(start, 1000)
                 columns = part.columns
                 yield pa.record_batch([*columns[:-1], convert(columns[-1])], names=part.schema.names)
+            release_unused()
     return source.mapInArrow(run, schema)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
+from larder.llm.memory import release_unused
 from larder.llm.staging import stage
 from larder.llm.words import scramble, shingle_set
 
@@ -70,6 +71,7 @@ def _features(words: int):
                 bands.append(band_keys(minima(shingles)) if len(shingles) else None)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                    pa.array(bands, pa.list_(pa.int64()))], schema=schema)
+            release_unused()
     return run
 
 
@@ -117,6 +119,7 @@ def _sets(words: int):
             sets = [shingle_set(t.as_py() or b"", words).tobytes() for t in batch.column("text")]
             yield pa.record_batch([batch.column("node"), batch.column("grp"), batch.column("blocks"),
                                    pa.array(sets, pa.binary())], names=["node", "grp", "blocks", "shingles"])
+            release_unused()
     return run
 
 

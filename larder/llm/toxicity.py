@@ -10,10 +10,8 @@ many words come close, and a linear machine on the landmarks' eigenbasis separat
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.memory import release_unused
 from larder.llm.staging import stage
 
 #: Labelled texts to learn from at most; scoring covers every text.
@@ -30,7 +29,7 @@ GAP_WEIGHT = 0.5
 #: Word beginnings of these lengths can be landmarks too, for insults with many endings.
 _STEMS = (5, 6, 7)
 _OFFSETS = [(a, b) for a in range(1, 5) for b in range(a + 1, 6)]
-_CLOSE, _WIDTH, _REMEMBERED = (0.6, 0.75, 0.9), 32, 400_000
+_CLOSE, _WIDTH, _REMEMBERED = (0.6, 0.75, 0.9), 32, 200_000
 _POOLS = 1 + len(_CLOSE)  # the closest word, and how many words reach each closeness
 _EDGES = " \t\n\v\f\r.,;:!?\"'()[]{}#*$%&|<>@-_=+~^/\\"
 
@@ -85,8 +84,8 @@ class WordKernel:
                 parts = [word[j:j + _WIDTH] for j in range(start, min(start + 4096, len(word)), _WIDTH // 2)]
                 out[i] = np.maximum(out[i], self(parts, floor).max(axis=0))
         short = np.array([i for i, w in enumerate(words) if len(w) <= _WIDTH], np.int64)
-        for start in range(0, len(short), 20_000):
-            rows = short[start:start + 20_000]
+        for start in range(0, len(short), 5_000):
+            rows = short[start:start + 5_000]
             norm, bound, found = np.zeros(len(rows)), np.zeros(len(rows)), []
             for codes, weight in _triples([words[i] for i in rows]):
                 norm += weight**2 * np.count_nonzero(codes, axis=1)
@@ -105,7 +104,7 @@ class WordKernel:
 
 
 class Describer:
-    """Texts to landmark features; a worker remembers the words that it has met."""
+    """Texts to landmark features; it remembers the words that it has met."""
 
     def __init__(self, landmarks: list[str]) -> None:
         self.kernel = WordKernel(landmarks)
@@ -228,22 +227,17 @@ def _described(texts: DataFrame, landmarks: list[str]) -> DataFrame:
     return texts.select("order", "toxic", "text").mapInArrow(run, "order long, toxic int, features binary")
 
 
-@lru_cache(maxsize=1)
-def _loaded(content: bytes) -> tuple[Model, Describer]:
-    model = pickle.loads(content)
-    return model, Describer(model.landmarks)
-
-
 def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
     """Add each text's probability of being toxic; null and empty texts get that of a text without words."""
-    content = pickle.dumps(model)
-
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model, describe = _loaded(content)
+        describe = Describer(model.landmarks)  # one per task: an idle worker remembers no words
         for texts in parts:
             # A few hundred texts at a time, so that long ones don't pile up as words.
             yield pd.Series(np.concatenate([model.scores(describe(texts.iloc[i:i + 500].tolist())) for i in range(0, len(texts), 500)]
                                            or [np.zeros(0)]))
+            release_unused()
+        del describe
+        release_unused()
     return docs.withColumn(column, F.pandas_udf(run, "double")("text"))
 
 
