@@ -1,18 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee on wrongly rejected documents.
 
-Every rule compares one measure of a text with a cutoff. Labelled documents decide the
-cutoffs, per stratum: an exact binomial test must show that the rule rejects less than
-its share of ``false_rejection`` of the good documents. The tests of one stratum and
-of all strata together keep the chance of any wrong guarantee below ``error``
-(Bonferroni over strata, rules and cutoffs). A stratum with too few labels to prove
-anything gets no cutoff, so nothing is rejected there.
+Every rule compares one measure of a text with a cutoff. The cutoffs form a fixed
+sequence of steps, rule after rule and from the loosest to the strictest, and each step
+rejects what the steps before it reject and more. Labelled documents decide, per
+stratum, how many steps apply: an exact binomial test must show that all of them
+together reject less than ``false_rejection`` of the good documents. Testing stops at
+the first failure, so a stratum needs no correction for its many steps, and splitting
+``error`` over the strata keeps the chance of any wrong guarantee below it. A stratum
+with too few labels to prove the first step rejects nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,10 @@ WINDOW = 8
 
 
 def _rules() -> dict[str, tuple[Column, tuple[float, ...]]]:
-    """Rule name to its measure and the cutoffs to try; a text over the cutoff is rejected."""
+    """Rule name to its measure and cutoffs; a text over the cutoff is rejected.
+
+    The order is that of the tests, so rules that good texts often break stand last.
+    """
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
         "symbols": (F.col("n_symbols") / chars, (0.01, 0.02, 0.05, 0.1, 0.2, 0.4)),
@@ -84,39 +88,42 @@ def at_most_probability(k: int, n: int, rate: float) -> float:
     return total
 
 
-def cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float, error: float) -> DataFrame:
-    """(stratum, one cutoff per rule): the proven cutoff that best tells bad from good texts.
+def _steps() -> list[tuple[Column, float]]:
+    """The measures and cutoffs in the order in which they are tested."""
+    return [(value, cut) for value, cuts in _rules().values() for cut in sorted(cuts, reverse=True)]
+
+
+def proven_steps(measured: DataFrame, labels: DataFrame, false_rejection: float, error: float) -> DataFrame:
+    """(stratum, steps): how many steps to apply, the proven number that best tells bad from good texts.
 
-    A rule's cutoff is null if none is proven. ``labels`` has doc_id and quality (1:
-    good); null labels don't count, and a document with several labels is good only if
-    all say so.
+    ``measured`` has doc_id, stratum and step, the first step that rejects the text.
+    ``labels`` has doc_id and quality (1: good); null labels don't count, and a document
+    with several labels is good only if all say so.
     """
-    rules = _rules()
+    tried = len(_steps())
     truth = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    over = [F.sum(((value > cut) & (F.col("good") == good)).cast("long")).alias(f"{name}_{i}_{good}")
-            for name, (value, cuts) in rules.items() for i, cut in enumerate(cuts) for good in (0, 1)]
+    over = [F.sum(((F.col("step") <= i) & (F.col("good") == good)).cast("long")).alias(f"over_{i}_{good}")
+            for i in range(tried) for good in (0, 1)]
     counts = (measured.join(truth, "doc_id").groupBy("stratum")
                       .agg(F.sum((F.col("good") == 1).cast("long")).alias("n_good"),
                            F.sum((F.col("good") == 0).cast("long")).alias("n_bad"), *over))
     counts = stage(counts, "label-counts")
-    tests = max(1, counts.count()) * sum(len(cuts) for _, cuts in rules.values())
-    grids = {name: cuts for name, (_, cuts) in rules.items()}
+    share = error / max(1, counts.count())
 
     def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = frame[["stratum"]].copy()
-            for name, cuts in grids.items():
-                best = []
-                for _, row in frame.iterrows():
-                    gains = [(row[f"{name}_{i}_0"] / max(row["n_bad"], 1) - row[f"{name}_{i}_1"] / row["n_good"], cut)
-                             for i, cut in enumerate(cuts)
-                             if at_most_probability(int(row[f"{name}_{i}_1"]), int(row["n_good"]),
-                                                    false_rejection / len(grids)) <= error / tests]
-                    gain, cut = max(gains, default=(0, None))
-                    best.append(float(cut) if gain > 0 else None)
-                out[name] = pd.Series(best, index=out.index, dtype="Float64")
-            yield out
-    return counts.mapInPandas(choose, "stratum string, " + ", ".join(f"{name} double" for name in rules))
+            chosen = []
+            for _, row in frame.iterrows():
+                best, steps = 0.0, 0
+                for i in range(tried):
+                    if at_most_probability(int(row[f"over_{i}_1"]), int(row["n_good"]), false_rejection) > share:
+                        break
+                    gain = row[f"over_{i}_0"] / max(row["n_bad"], 1) - row[f"over_{i}_1"] / row["n_good"]
+                    if gain > best:
+                        best, steps = gain, i + 1
+                chosen.append(steps)
+            yield frame[["stratum"]].assign(steps=chosen)
+    return counts.mapInPandas(choose, "stratum string, steps int")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -124,18 +131,18 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     """doc_id, the text's measures, base_failed, and kept.
 
     base_failed marks texts of under 20 words or with over 30 % of their words in
-    repeated 8-word windows; they are never kept. Others are kept unless a rule with a
-    proven cutoff for their stratum rejects them. Null and empty texts have no words and
+    repeated 8-word windows; they are never kept. Others are kept unless a step that is
+    proven for their stratum rejects them. Null and empty texts have no words and
     fail. Rows without a stratum form one of their own. Further columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(stratum).cast("string").alias("stratum"),
                          "text")
     schema = "doc_id long, stratum string, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = stage(source.mapInArrow(_measured, schema), "measures")
-    proven = cutoffs(measured, labels, false_rejection, error)
-    proven = proven.select(F.col("stratum").alias("of"), *_rules())
-    rejected = reduce(lambda a, b: a | b, [F.coalesce(value > F.col(name), F.lit(False))
-                                           for name, (value, _) in _rules().items()])
+    steps = _steps()
+    first = F.coalesce(*(F.when(value > cut, i) for i, (value, cut) in enumerate(steps)), F.lit(len(steps)))
+    measured = stage(source.mapInArrow(_measured, schema), "measures").withColumn("step", first)
+    proven = proven_steps(measured, labels, false_rejection, error).withColumnRenamed("stratum", "of")
+    rejected = F.coalesce(F.col("step") < F.col("steps"), F.lit(False))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (measured.join(proven, F.col("stratum").eqNullSafe(F.col("of")), "left")
                     .select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & ~rejected).alias("kept")))

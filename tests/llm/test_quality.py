@@ -36,7 +36,7 @@ def test_rejects_only_where_proven(spark):
     rng = random.Random(5)
     rows, labels = [], []
     for i in range(9000):
-        lang, bad = ("en", i % 4 == 0) if i < 8000 else ("xx", i % 2 == 0)
+        lang, bad = ("en", i % 4 == 0) if i < 8000 else ("xx" if i < 8700 else "yy", i % 2 == 0)
         words = ["".join(rng.choices("abcdef", k=5)) for _ in range(150)]
         rows.append((i, " ".join(w + "###" for w in words) if bad else " ".join(words), lang, None))
         labels.append((i, 0 if bad else 1, 0))
@@ -46,10 +46,22 @@ def test_rejects_only_where_proven(spark):
     kept = {r.doc_id: r.kept for r in got}
     assert len(got) == len(rows)
     assert all(kept[i] == (i % 4 != 0) for i in range(8000))
-    assert all(kept[i] for i in range(8000, 9000))  # 500 good labels prove nothing
+    assert all(kept[i] == (i % 2 != 0) for i in range(8000, 8700))  # 350 good labels are enough
+    assert all(kept[i] for i in range(8700, 9000))  # 150 prove nothing
     assert not any(kept[i] for i in (9001, 9002, 9003, None))
 
 
+def test_all_rules_together_stay_within_the_bound(spark):
+    """Symbols and long words each reject 1 % of the good texts, both 2 %: only the first is proven."""
+    plain, symbols, long = (" ".join(form.format(i) for i in range(250)) for form in ("w{}", "{}###", "{:050}"))
+    texts = [(symbols if i % 100 == 0 else long if i % 100 == 1 else plain, 1) for i in range(3000)]
+    texts += [(symbols, 0)] * 50 + [(long, 0)] * 50
+    docs = spark.createDataFrame([(i, t, "en", None) for i, (t, _) in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, good, 0) for i, (_, good) in enumerate(texts)], LABELS)
+    kept = {texts[r.doc_id][0]: r.kept for r in quality_verdicts(docs, labels).collect()}
+    assert kept == {plain: True, symbols: False, long: True}
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS)
     assert quality_verdicts(docs, labels).collect() == []
