@@ -98,13 +98,17 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _codes(pair: np.ndarray, before: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Frequency class of the previous word, and the two estimates' ratio in fine steps (0: pair not seen)."""
-    kind = np.where(before > 0, 1 + np.log2(np.maximum(before, 1)) // 2, 0).clip(0, CLASSES - 1).astype(np.int64)
-    seen = (pair > 0) & (before > 0)
-    ratio = np.log10(np.where(seen, pair, 1) / np.where(seen, before, 1) / share)
-    step = np.round((ratio + DECADES) * (BINS - 2) / (2 * DECADES)).clip(0, BINS - 2) + 1
-    return kind * BINS + np.where(seen, step, 0).astype(np.int64)
+def _ratio(pair: np.ndarray, before: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Frequency class of the previous word, and the two estimates' ratio (0: pair not seen)."""
+    kind = np.where(before > 0, 1 + np.log2(np.maximum(before, 1)) // 2, 0).clip(0, CLASSES - 1).astype(np.uint8)
+    return kind, np.where((pair > 0) & (before > 0), pair / np.maximum(before, 1) / share, 0.0)
+
+
+def _histogram(kind: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Tokens by class and fine step of the ratio, from which the mixture weights are learnt."""
+    seen = ratio > 0
+    step = np.round((np.log10(np.where(seen, ratio, 1)) + DECADES) * (BINS - 2) / (2 * DECADES)).clip(0, BINS - 2) + 1
+    return np.bincount(kind.astype(np.int64) * BINS + np.where(seen, step, 0).astype(np.int64), minlength=CLASSES * BINS)
 
 
 def _measured(types: int, tokens: int):
@@ -118,10 +122,10 @@ def _measured(types: int, tokens: int):
         out = pd.DataFrame({"doc_id": rows["doc_id"], "learnt": rows["learnt"], "n_tokens": block.sizes})
         out["n_known"] = np.add.reduceat((word > 0).astype(np.int64), block.starts)
         out["base_score"] = np.add.reduceat(np.log10(share), block.starts)
-        codes = _codes(pair, before, share).astype(np.uint16)
-        out["codes"] = [c.tobytes() for c in np.split(codes, block.starts[1:])]
+        for name, values in zip(("kinds", "ratios"), _ratio(pair, before, share)):
+            out[name] = [v.tobytes() for v in np.split(values, block.starts[1:])]
         learnt = np.repeat(rows["learnt"].to_numpy(bool), block.sizes)
-        deleted = np.bincount(_codes(pair[learnt] - 1, before[learnt] - 1, (word[learnt] - 0.5) / scale), minlength=CLASSES * BINS)
+        deleted = _histogram(*_ratio(pair[learnt] - 1, before[learnt] - 1, (word[learnt] - 0.5) / scale))
         used = np.flatnonzero(deleted)
         out["deleted"] = None
         out.at[out.index[0], "deleted"] = np.stack([used, deleted[used]]).astype(np.int64).tobytes()
@@ -165,16 +169,16 @@ def model_scores(docs: DataFrame) -> DataFrame:
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     kind = dict(docs.dtypes)["doc_id"]
     measured = stage(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _measured(types, tokens), f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, codes binary, deleted binary"), "codes")
+        _measured(types, tokens), f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, kinds binary, ratios binary, deleted binary"), "ratios")
     deleted = np.zeros(CLASSES * BINS)
     for row in measured.where("deleted is not null").select("deleted").toLocalIterator():  # one small histogram per block
         used, counts = np.frombuffer(row.deleted, np.int64).reshape(2, -1)
         deleted[used] += counts
     weights = mixture_weights(deleted)
-    gain = np.log10(weights[:, None] * _ratios() + 1 - weights[:, None]).ravel()
 
     @F.pandas_udf("double")
-    def gained(codes: pd.Series) -> pd.Series:
-        return pd.Series([gain[np.frombuffer(c, np.uint16)].sum() for c in codes], dtype=float)
+    def gained(kinds: pd.Series, ratios: pd.Series) -> pd.Series:
+        weight = (weights[np.frombuffer(k, np.uint8)] for k in kinds)
+        return pd.Series([np.log10(w * np.frombuffer(r) + 1 - w).sum() for w, r in zip(weight, ratios)], dtype=float)
     return measured.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                           "base_score", (F.col("base_score") + gained("codes")).alias("score"))
+                           "base_score", (F.col("base_score") + gained("kinds", "ratios")).alias("score"))

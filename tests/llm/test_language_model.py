@@ -4,7 +4,9 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from larder.llm import language_model
@@ -43,5 +45,17 @@ def test_equals_plain_counts(spark, monkeypatch, block_bytes):
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
+def test_score_is_the_exact_mixture(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "mixture_weights", lambda deleted: np.full(language_model.CLASSES, 0.3))
+    rows = made_up_texts()
+    tokens = lambda t: [None, *(t or "").encode().lower().split(), None]
+    got = model_scores(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()
+    learnt = [tokens(t) for d, t in rows if d is None or zlib.crc32(str(d).encode()) % 5 != 1]
+    count, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in pairwise(t))
+    share = lambda w: (count[w] + 0.5) / (count.total() + 0.5 * (len(count) + 1))
+    want = {d: sum(math.log10(0.3 * pairs[a, b] / max(count[a], 1) + 0.7 * share(b)) for a, b in pairwise(tokens(t))) for d, t in rows}
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-9) for r in got)
+
+
 def test_empty(spark):
     assert model_scores(spark.createDataFrame([], SCHEMA)).collect() == []
