@@ -28,7 +28,6 @@ BLOCK_BYTES = 16 << 20
 CLASSES, BINS, DECADES = 16, 4096, 12
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_KEY_BYTES = 6
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -52,50 +51,48 @@ class Block:
         words = np.concatenate(hashed)
         before = np.roll(words, 1)  # a text's first word follows an end
         before[self.starts] = _END
-        self.last = np.uint64(1) << np.uint64(64 - 8 * _KEY_BYTES)  # the lowest bit that is sent tells pairs from words
-        single = scramble(words) & ~(2 * self.last - np.uint64(1))
-        pair = scramble(scramble(before) * _STEP + words) & ~(2 * self.last - np.uint64(1)) | self.last
-        self.keys, places = np.unique(np.concatenate([single, pair]), return_inverse=True)
-        self.word, self.pair = np.split(places, 2)
+        self.words, self.word = np.unique(scramble(words), return_inverse=True)
+        self.pairs, self.pair = np.unique(scramble(scramble(before) * _STEP + words), return_inverse=True)
         self.before = np.roll(self.word, 1)
-        end = int(np.searchsorted(self.keys, scramble(np.array([_END])) & ~(2 * self.last - np.uint64(1)))[0])
-        self.before[self.starts] = end
+        self.before[self.starts] = np.searchsorted(self.words, scramble(np.array([_END])))[0]
 
 
 def _asks(ranges: int):
-    """A block's distinct keys and how often its training texts have them, by key range."""
+    """A block's distinct keys and how often its training texts have them, by key range.
+
+    Words and pairs have their own ranges, so both keep all 64 bits; those of pairs follow.
+    """
     shift = np.uint64(64 - ranges.bit_length() + 1)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["data"])
         learnt = np.repeat(rows["learnt"].to_numpy(bool), block.sizes)
-        counts = np.bincount(np.concatenate([block.word[learnt], block.pair[learnt]]), minlength=len(block.keys))
-        edges = np.searchsorted(block.keys, np.arange(ranges, dtype=np.uint64) << shift) if ranges > 1 else np.zeros(1, np.int64)
+        bounds = np.arange(1, ranges, dtype=np.uint64) << shift if ranges > 1 else np.empty(0, np.uint64)
         out = []
-        for at, (a, b) in enumerate(zip(edges, [*edges[1:], len(block.keys)])):
-            if a < b:
-                sent = block.keys[a:b].astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-                out.append((at, rows["block"].iloc[0], sent.tobytes(), _pack(counts[a:b])))
+        for first, keys, places in ((0, block.words, block.word), (ranges, block.pairs, block.pair)):
+            counts = np.bincount(places[learnt], minlength=len(keys))
+            edges = np.searchsorted(keys, bounds)
+            for at, (part, n) in enumerate(zip(np.split(keys, edges), np.split(counts, edges)), first):
+                if len(part):
+                    out.append((at, rows["block"].iloc[0], part.tobytes(), _pack(n)))
         return pd.DataFrame(out, columns=["range", "block", "keys", "counts"])
     return run
 
 
-def _answers(rows: pd.DataFrame) -> pd.DataFrame:
+def _answers(ranges: int):
     """The corpus-wide counts of one key range, for each block in the order it asked."""
-    keys, counts, sizes = [], [], []
-    for sent, packed in zip(rows["keys"], rows["counts"]):
-        part = np.zeros((len(sent) // _KEY_BYTES, 8), np.uint8)
-        part[:, :_KEY_BYTES] = np.frombuffer(sent, np.uint8).reshape(-1, _KEY_BYTES)
-        keys.append(part.reshape(-1).view(">u8").astype(np.uint64))
-        counts.append(_unpack(packed, len(part)))
-        sizes.append(len(part))
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.int64)
-    single = distinct >> np.uint64(64 - 8 * _KEY_BYTES) & np.uint64(1) == 0
-    out = pd.DataFrame({"range": rows["range"], "block": rows["block"],
-                        "totals": [_pack(t) for t in np.split(total[places], np.cumsum(sizes)[:-1])], "size": sizes, "types": 0, "tokens": 0})
-    out.loc[out.index[0], ["types", "tokens"]] = int((total[single] > 0).sum()), int(total[single].sum())
-    return out
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        sizes = [len(k) for k in keys]
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([_unpack(c, n) for c, n in zip(rows["counts"], sizes)])
+        total = np.bincount(places, counts, len(distinct)).astype(np.int64)
+        out = pd.DataFrame({"range": rows["range"], "block": rows["block"],
+                            "totals": [_pack(t) for t in np.split(total[places], np.cumsum(sizes)[:-1])], "size": sizes, "types": 0, "tokens": 0})
+        if rows["range"].iloc[0] < ranges:
+            out.loc[out.index[0], ["types", "tokens"]] = int((total > 0).sum()), int(total.sum())
+        return out
+    return run
 
 
 def _ratio(pair: np.ndarray, before: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +113,7 @@ def _measured(types: int, tokens: int):
         answers = answers.sort_values("range")
         total = np.concatenate([_unpack(t, n) for t, n in zip(answers["totals"], answers["size"])])
         block = Block(rows["data"])
-        word, pair, before = total[block.word], total[block.pair], total[block.before]
+        word, pair, before = total[block.word], total[len(block.words) + block.pair], total[block.before]
         scale = tokens + 0.5 * (types + 1)
         share = (word + 0.5) / scale
         out = pd.DataFrame({"doc_id": rows["doc_id"], "learnt": rows["learnt"], "n_tokens": block.sizes})
@@ -165,7 +162,7 @@ def model_scores(docs: DataFrame) -> DataFrame:
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
     asked = dealt.groupBy("block").applyInPandas(_asks(ranges), "range long, block long, keys binary, counts binary")
     answers = stage(asked.groupBy("range").applyInPandas(
-        _answers, "range long, block long, totals binary, size long, types long, tokens long"), "counts")
+        _answers(ranges), "range long, block long, totals binary, size long, types long, tokens long"), "counts")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     kind = dict(docs.dtypes)["doc_id"]
     measured = stage(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(

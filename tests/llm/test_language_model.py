@@ -57,5 +57,14 @@ def test_score_is_the_exact_mixture(spark, monkeypatch):
     assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-9) for r in got)
 
 
+def test_words_with_like_hashes_are_told_apart(spark):
+    """The made-up words of a line have hashes that agree in their first 47 bits."""
+    alike = [("w19420908", "w12140751"), ("w8353100", "w26944065"), ("w13694037", "w14908680"), ("w28696314", "w387242")]
+    unseen = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1)
+    rows = [(None, " ".join(a for a, _ in alike), None), (unseen, " ".join(b for _, b in alike), None)]
+    got = {r.doc_id: r.n_known for r in model_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {None: 5, unseen: 1}  # the end of a text counts as a token
+
+
 def test_empty(spark):
     assert model_scores(spark.createDataFrame([], SCHEMA)).collect() == []
