@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.staging import stage
@@ -52,11 +52,11 @@ def with_hilbert_index(df: DataFrame, cells: Sequence[str], name: str, bits: int
               .withColumn(name, F.expr(_INTERLEAVE.format(x=f"{x}.x", t=f"{x}.t", bits=bits))).drop(x))
 
 
-def _ordinal(column: Column, kind: str) -> Column:
-    """A number in the column's own order; strings by their first six bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return column.cast("double")
+def _with_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the place (double) of each row's string among the column's distinct values; null has none."""
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_value")).distinct()
+    ranks = stage(dense_index(values, ["_value"], name).select("_value", F.col(name).cast("double").alias(name)), "ranks")
+    return df.join(ranks, F.col(column) == F.col("_value"), "left").drop("_value")
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], tie_break: Sequence[str], shards: int = 16,
@@ -70,9 +70,14 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], tie_break: Sequence
     named shard or slot are replaced, others stay. An empty table stays empty.
     """
     kinds = dict(df.dtypes)
-    rows = stage(df.drop("shard", "slot").withColumns({f"_axis{i}": _ordinal(F.col(c), kinds[c])
-                                                       for i, c in enumerate(dimensions)}), "axes")
     axes = [f"_axis{i}" for i in range(len(dimensions))]
+    rows = df.withColumns({a: F.col(c).cast("double") for a, c in zip(axes, dimensions) if kinds[c] != "string"}).drop("shard", "slot")
+    if "string" in map(kinds.get, dimensions):
+        rows = stage(rows, "rows")
+    for a, c in zip(axes, dimensions):
+        if kinds[c] == "string":
+            rows = _with_rank(rows, c, a)
+    rows = stage(rows, "axes")
     cuts = [i / (2**bits - 1) for i in range(1, 2**bits - 1)]
     total, *bounds = rows.agg(F.count(F.lit(1)), *(F.percentile_approx(a, cuts, 10_000) for a in axes)).first()
     cells = {a: F.when(F.col(a).isNull(), 0).otherwise(1 + sum(

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.llm.sharding import document_shards, hilbert_shards, with_hilbert_index
 
@@ -48,3 +49,9 @@ def test_shards_are_narrow_in_every_dimension(spark):
     low = {r.shard: r for r in low}
     for r in ranges:
         assert r["max(x)"] - low[r.shard]["min(x)"] < 32 and r["max(y)"] - low[r.shard]["min(y)"] < 32
+
+
+def test_strings_with_a_common_start_are_told_apart(spark):
+    docs = spark.range(4096).selectExpr("id", "concat('https://site', lpad(id % 64, 2, '0')) as source", "int(id div 64) as y")
+    shards = hilbert_shards(docs, ["source", "y"], ["id"]).groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()
+    assert len(shards) == 16 and all(r.n <= 32 for r in shards)
