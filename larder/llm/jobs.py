@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, language_model, minhash, mixing, neighbours, quality, repeats, sharding, toxicity, warc
+from larder.llm import (article, bpe, filter_audit, infilling, language_model, minhash, mixing, neighbours, quality, repeats,
+                        sharding, toxicity, warc)
 from larder.tables import read_table
 
 
@@ -66,3 +67,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a bigram model of four fifths of them."""
     return language_model.model_scores(read_table(spark, tables_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order they could run."""
+    return filter_audit.document_audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return article.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def document_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of its output and of the text restored from it."""
+    return infilling.infilling_digests(read_table(spark, tables_dir, "documents"))
