@@ -25,13 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.memory import release_unused
 from larder.llm.staging import stage
 from larder.llm.suffixes import repeated_starts
 from larder.llm.words import scramble
 
 LENGTH, GRAM = 200, 64
 #: Bytes of stretches per bucket, and starts looked at together in one text.
-BUCKET_BYTES, CHUNK = 1_000_000, 1 << 19
+BUCKET_BYTES, CHUNK = 400_000, 1 << 19
 #: Different stretches of one anchor up to which its bucket is sorted as a whole.
 MAX_STRETCHES = 5_000
 
@@ -78,6 +79,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
                 columns = [[] for _ in names]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+        release_unused()
 
 
 def _keys() -> tuple[Column, Column, Column]:
@@ -97,6 +99,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
                               names=["k1", "k2", "first", "starts", "anchor", "copies", "string"])
+        del rows, columns
+        release_unused()
 
 
 _SPAN = "k1 long, k2 long, first long, last long"
@@ -109,6 +113,8 @@ def _sorted_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
     for k1, k2, first, same in zip(bucket["k1"], bucket["k2"], bucket["first"], found):
         edges = np.flatnonzero(np.diff(same, prepend=False, append=False)).reshape(-1, 2)
         out += [(k1, k2, first + a, first + b - 1 + LENGTH) for a, b in edges]
+    del found
+    release_unused()
     return pd.DataFrame(out, columns=["k1", "k2", "first", "last"])
 
 
@@ -191,6 +197,7 @@ def repeat_digests(docs: DataFrame, **options) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 4
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            release_unused()
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -212,5 +219,7 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
             texts = [text if spans is None else without(text.encode(), merged(spans)).decode("utf-8", "ignore")
                      for text, spans in zip(batch.column(at).to_pylist(), batch.column("_spans").to_pylist())]
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
+            del texts
+            release_unused()
     out = joined.mapInArrow(run, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out
