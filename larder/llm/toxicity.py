@@ -34,42 +34,63 @@ _POOLS = 1 + len(_CLOSE)  # the closest word, and how many words reach each clos
 _EDGES = " \t\n\v\f\r.,;:!?\"'()[]{}#*$%&|<>@-_=+~^/\\"
 
 
-def _codes(words: list[str]) -> np.ndarray:
-    """A row of 6-bit character codes per word, after a marker for its start; 0 pads."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    out = np.zeros((len(words), int(lengths.max(initial=0)) + 6), np.int32)
-    letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32) % 61 + 1
-    row = np.repeat(np.arange(len(words)), lengths)
-    out[row, np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1] = letters
-    out[:, 0] = 62
-    return out
-
-
-def _triples(words: list[str]) -> Iterator[tuple[np.ndarray, float]]:
-    """For each pair of gaps: the code of the triple at each position (0: past the end), and its weight."""
-    codes = _codes(words)
-    span = codes.shape[1] - 5
-    for a, b in _OFFSETS:
-        last = codes[:, b:b + span]
-        yield np.where(last > 0, codes[:, :span] << 12 | codes[:, a:a + span] << 6 | last, 0), GAP_WEIGHT ** (b - 2)
+def _points(words: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 class WordKernel:
-    """Normalised kernel values between any words and fixed landmark words."""
+    """Normalised kernel values between any words and fixed landmark words.
+
+    Every character of the landmarks has a code of its own. All others share one: no
+    landmark holds them, so they match nothing.
+    """
 
     def __init__(self, landmarks: list[str]) -> None:
-        weights = np.zeros((1 << 18, len(landmarks)), np.float32)
+        alphabet = np.unique(_points(landmarks))
+        self.letters = np.full(0x110000, len(alphabet) + 1, np.int64)
+        self.letters[alphabet] = np.arange(1, len(alphabet) + 1)
+        self.start = len(alphabet) + 2
+        self.bits = self.start.bit_length()
+        triples = list(self._triples(landmarks))
+        self.known = np.unique(np.concatenate([codes.ravel() for codes, _ in triples]))
+        self.known = self.known[self.known > 0]
+        self.place = None
+        if self.bits <= 8:  # a table of all triples is small then
+            self.place = np.zeros(1 << 3 * self.bits, np.int32)
+            self.place[self.known] = np.arange(1, len(self.known) + 1)
+        weights = np.zeros((len(self.known) + 1, len(landmarks)), np.float32)
         norm = np.zeros(len(landmarks))
-        for codes, weight in _triples(landmarks):
+        for codes, weight in triples:
             row, at = np.nonzero(codes)
-            np.add.at(weights, (codes[row, at], row), weight)
+            np.add.at(weights, (self._places(codes[row, at]), row), weight)
             norm += weight**2 * np.count_nonzero(codes, axis=1)
-        known = np.flatnonzero(weights.any(axis=1))
-        self.place = np.zeros(1 << 18, np.int32)
-        self.place[known] = np.arange(1, len(known) + 1)
-        self.weights = np.vstack([np.zeros(len(landmarks), np.float32), weights[known] / np.sqrt(norm)]).astype(np.float32)
+        self.weights = (weights / np.sqrt(np.maximum(norm, 1e-9))).astype(np.float32)
         self.most = self.weights.max(axis=1)
 
+    def _triples(self, words: list[str]) -> Iterator[tuple[np.ndarray, float]]:
+        """For each pair of gaps: the code of the triple at each position (0: past the end), and its weight.
+
+        A marker for its start comes before each word.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.zeros((len(words), int(lengths.max(initial=0)) + 6), np.int32 if self.bits <= 10 else np.int64)
+        letters = self.letters[_points(words)]
+        row = np.repeat(np.arange(len(words)), lengths)
+        codes[row, np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1] = letters
+        codes[:, 0] = self.start
+        span = codes.shape[1] - 5
+        for a, b in _OFFSETS:
+            last = codes[:, b:b + span]
+            yield (np.where(last > 0, codes[:, :span] << 2 * self.bits | codes[:, a:a + span] << self.bits | last, 0),
+                   GAP_WEIGHT ** (b - 2))
+
+    def _places(self, codes: np.ndarray) -> np.ndarray:
+        """The row of each triple in the landmarks' weights; 0 if none has it."""
+        if self.place is not None:
+            return self.place[codes]
+        at = np.searchsorted(self.known, codes)
+        return np.where(self.known[np.minimum(at, len(self.known) - 1)] == codes, at + 1, 0)
+
     def __call__(self, words: list[str], floor: float = 0.0) -> np.ndarray:
         """One row of kernel values, 0 to 1, per word; longer words count as overlapping parts.
 
@@ -87,9 +108,9 @@ class WordKernel:
         for start in range(0, len(short), 5_000):
             rows = short[start:start + 5_000]
             norm, bound, found = np.zeros(len(rows)), np.zeros(len(rows)), []
-            for codes, weight in _triples([words[i] for i in rows]):
+            for codes, weight in self._triples([words[i] for i in rows]):
                 norm += weight**2 * np.count_nonzero(codes, axis=1)
-                places = self.place[codes]
+                places = self._places(codes)
                 bound += weight * self.most[places].sum(axis=1)
                 found.append((places, weight))
             norm = np.sqrt(np.maximum(norm, 1e-9))
@@ -214,7 +235,10 @@ def fit(texts: DataFrame, landmarks: int = LANDMARKS) -> Model:
     held = np.zeros(len(y))
     for k in range(3):
         held[fold == k] = _decide(x[fold == k], _machine(x[fold != k], y[fold != k]))
-    return Model(names, basis, _machine(x, y), *_sigmoid(held, y))
+    model = Model(names, basis, _machine(x, y), *_sigmoid(held, y))
+    del alike, rows, x
+    release_unused()
+    return model
 
 
 def _described(texts: DataFrame, landmarks: list[str]) -> DataFrame:

@@ -16,6 +16,14 @@ def test_kernel_tolerates_gaps_and_insertions():
     assert kernel([]).shape == (0, 2)
 
 
+def test_kernel_tells_all_characters_apart():
+    kernel = WordKernel(["stupor", "глупец"])
+    assert kernel(["678325", "".join(chr(ord(c) + 61) for c in "stupor")]).max() == 0
+    assert kernel(["глупец"])[0].argmax() == 1
+    many = ["".join(map(chr, range(start, start + 5))) for start in range(0x4E00, 0x5200, 5)]  # too many characters for a table
+    assert (kernel := WordKernel(many))(many).argmax(axis=1).tolist() == list(range(len(many))) and kernel(["stupor"]).max() == 0
+
+
 def made_up_texts(seed=3, n=1500):
     """Random words; toxic texts hold invented insults, some with a character inserted."""
     rng = random.Random(seed)
