@@ -123,6 +123,9 @@ def decode_literal_columns(df: DataFrame, specs: dict[str, tuple[Column, str]])
         present = t.isNotNull() & (t != "")
         df = df.withColumn(fast, F.from_json(F.when(present & t.rlike(grammar), t),
                                              dtype, _JSON_OPTIONS))
+        if isinstance(dtype, T.MapType):  # of a repeated key Python keeps the last value
+            keys = F.map_keys(fast)
+            df = df.withColumn(fast, F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col(fast)))
         staged.append((name, kind, dtype, src, fast))
     for name, kind, dtype, src, fast in staged:
         t = F.col(src)

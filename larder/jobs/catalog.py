@@ -66,12 +66,13 @@ def encode_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .select("row_no", F.to_json("ingredient").alias("ingredient_text")))
 
 
-def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed recipe records; writes the keyed recipes table and the rejects."""
+def load_catalog(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Typed recipe records; updates the recipes table in ``place`` (a new folder if none is
+    given), where a record replaces any with the same index, and writes the rejects."""
     loaded = rec.load_catalog(flat_catalog(spark, tables_dir))
-    out = work_dir(spark, "recipes")
+    out = place or work_dir(spark, "recipes")
     table = save_table_version(loaded.recipes, f"{out}/recipes", key="index")
-    loaded.rejects.write.parquet(f"{out}/rejects")
+    save_table_version(loaded.rejects, f"{out}/rejects")
     return table
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.common import default_assignments, features, raw, recipes
+from larder.jobs.releases import LABELS
 from larder.operators import kmeans
 from larder.plans import clustering as cl
 from larder.session import materialize, work_dir
 from larder.sources.csv_files import read_feature_csv, write_feature_csv, write_label_csv
+from larder.sources.releases import publish_release, read_released
+
+CLUSTERS = "clusters"
 
 
 def flavor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,16 +27,37 @@ def feature_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.feature_matrix_shape(features(spark, tables_dir))
 
 
-def cluster_catalog(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 0) -> DataFrame:
+def cluster_catalog(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 0,
+                    place: str | None = None) -> DataFrame:
     """Cluster every recipe by flavor; publishes model, centroids, sizes and
-    label-partitioned assignments."""
+    label-partitioned assignments, in ``place`` instead of an earlier run's or in a new folder."""
     feats = materialize(features(spark, tables_dir))
     result = cl.cluster(feats, k, seed)
-    out = work_dir(spark, "clusters")
+    out = place or work_dir(spark, "clusters")
     cl.save_clustering(result, out)
     return spark.read.parquet(f"{out}/assignments").select("index", F.col("label").cast("int"))
 
 
+def publish_seeded_clusters(feats: DataFrame, place: str, k: int = 6, seed: int = 0) -> None:
+    """Fit clusters that depend on the recipes and the seed alone, and release the model
+    (centroid and size per label) together with every recipe's label in ``place``."""
+    spark = feats.sparkSession
+    fitted = kmeans.fit_from_seed(feats, k, seed)
+    rows = [(label, n, centroid) for label, (n, centroid) in enumerate(zip(fitted.sizes, fitted.centroids))]
+    model = spark.createDataFrame(rows, "label int, n long, centroid array<double>")
+    labels = (kmeans.assign(feats, fitted.centroids) if rows
+              else spark.createDataFrame([], "index long, label int"))
+    publish_release(place, {CLUSTERS: model, LABELS: labels})
+
+
+def cluster_catalog_fixed_seed(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 0) -> DataFrame:
+    """Sizes and centroids of the flavor clusters from a seeded start, the same in every run;
+    model and labels are released for later jobs."""
+    place = work_dir(spark, "seeded-clusters")
+    publish_seeded_clusters(materialize(features(spark, tables_dir)), place, k, seed)
+    return read_released(spark, place, CLUSTERS)
+
+
 def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 0) -> DataFrame:
     """Fit six-cluster k-means on the flavor vectors; saves the model and returns its
     centroid table."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.jobs.common import raw, recipes
 from larder.operators.containment import match_all_terms
 from larder.operators.grouping import rating_order, top_k
+from larder.plans import reports
 from larder.plans import search as se
 from larder.plans.search import PHOTO
 from larder.session import work_dir
@@ -134,9 +135,11 @@ def collect_response(spark: SparkSession, tables_dir: str, mode: str = "token")
 
 
 def _uploads(spark: SparkSession, tables_dir: str, name: str):
+    """Upload records and the job's folder, which gets the unreadable notices and their counts by reason."""
     records, bad = upload_records(raw(spark, tables_dir, "upload_notices"))
     out = work_dir(spark, name)
     bad.write.parquet(f"{out}/quarantine")
+    spark.read.parquet(f"{out}/quarantine").groupBy("reason").count().write.parquet(f"{out}/unreadable_counts")
     return records, out
 
 
@@ -151,6 +154,29 @@ def search_by_labels(spark: SparkSession, tables_dir: str, mode: str = "token",
     return spark.read.parquet(f"{out}/responses")
 
 
+def search_by_labels_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photo search in which every term must be a whole ingredient ('tomato' misses 'tomato sauce')."""
+    return search_by_labels(spark, tables_dir, "exact")
+
+
+def closest_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For photos whose ingredients no recipe has all of, the recipes that have most of them."""
+    records, _ = upload_records(raw(spark, tables_dir, "upload_notices"))
+    return se.closest_recipes(records, _photo_terms(spark, tables_dir), recipes(spark, tables_dir))
+
+
+def daily_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: notices, unreadable ones, new photos and how their searches ended."""
+    return reports.daily_search_report(raw(spark, tables_dir, "upload_notices"), _photo_terms(spark, tables_dir),
+                                       recipes(spark, tables_dir))
+
+
+def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected labels that the vocabulary lacks, with the photos and recipes each one concerns."""
+    return reports.vocabulary_gaps(raw(spark, tables_dir, "image_labels"), raw(spark, tables_dir, "vocab_files"),
+                                   recipes(spark, tables_dir))
+
+
 def search_with_course(spark: SparkSession, tables_dir: str, course: str = "Main Dishes",
                        mode: str = "token") -> DataFrame:
     """Photo search restricted to recipes of one course."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.common import default_assignments, raw, recipes
 from larder.operators import kmeans
 from larder.plans import users as us
+from larder.plans.reports import taste_match_report as match_report
 
 
 def preference_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +42,10 @@ def home_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct users per recipe."""
     return us.approx_distinct_raters(raw(spark, tables_dir, "recipe_feedback"))
+
+
+def taste_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings that users of each taste cluster give inside and outside their own cluster."""
+    r = recipes(spark, tables_dir)
+    return match_report(raw(spark, tables_dir, "star_answers"), raw(spark, tables_dir, "recipe_feedback"), r,
+                        default_assignments(spark, tables_dir, r), kmeans.default_centroids())

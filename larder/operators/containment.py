@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import ingredient_terms, ingredient_tokens
+from larder.operators.grouping import top_k_per_group
 from larder.session import materialize
 
 DEFAULT_SALT = 16
@@ -68,15 +69,61 @@ def match_sets(sets: DataFrame, rterms: DataFrame, salt: int = DEFAULT_SALT,
                 .agg(F.min_by("term", F.struct("df", "term")).alias("probe")))
     probes = materialize(sets.join(pick, "set_key")
                              .select("set_key", "probe", F.col("terms").alias("_want")))
+    hit = F.size(F.array_except("_want", "terms")) == 0
+    return (_recipes_with_probe(rterms, probes, salt, max_broadcast).where(hit)
+            .select("set_key", "index", "rating"))
+
+
+def _recipes_with_probe(rterms: DataFrame, probes: DataFrame, salt: int, max_broadcast: int) -> DataFrame:
+    """Each row of ``probes`` with every recipe that has its ``probe`` term."""
     postings = rterms.select("index", "rating", "terms", F.explode("terms").alias("probe"))
     if probes.limit(max_broadcast + 1).count() <= max_broadcast:
-        joined = postings.join(F.broadcast(probes), "probe")
-    else:
-        salted = probes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        joined = (postings.withColumn("_salt", F.pmod(F.xxhash64("index"), F.lit(salt)))
-                          .join(salted, ["probe", "_salt"]))
-    hit = F.size(F.array_except("_want", "terms")) == 0
-    return joined.where(hit).select("set_key", "index", "rating")
+        return postings.join(F.broadcast(probes), "probe")
+    salted = probes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return (postings.withColumn("_salt", F.pmod(F.xxhash64("index"), F.lit(salt)))
+                    .join(salted, ["probe", "_salt"]))
+
+
+def closest_to_sets(sets: DataFrame, rterms: DataFrame, k: int = 5, salt: int = DEFAULT_SALT,
+                    max_broadcast: int = MAX_BROADCAST_PROBES) -> DataFrame:
+    """The ``k`` recipes that have the most terms of each set.
+
+    sets: (set_key, terms) with distinct, non-empty term arrays. Returns (set_key, rank,
+    index, matched, missing), ordered by matched, then rating (unrated last), then index;
+    recipes without any term of the set are left out.
+
+    A recipe that lacks at most d terms of a set has one of its d + 1 rarest terms. So
+    recipes are looked up by few rare terms first, and only sets with under ``k`` recipes
+    that close are looked up again with twice the allowance. Common terms are used for
+    sets that have nothing else.
+    """
+    spark = sets.sparkSession
+    rarest = (sets.select("set_key", F.explode("terms").alias("term")).join(term_frequencies(rterms), "term", "left")
+                  .groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "term"))).alias("_t"))
+                  .select("set_key", F.col("_t.term").alias("want")))
+    left = materialize(rarest)
+    done, lacking = [], 1
+    while not left.isEmpty():
+        prefix = F.slice("want", 1, lacking + 1)
+        probes = materialize(left.select("set_key", "want", prefix.alias("prefix"), F.explode(prefix).alias("probe")))
+        matched = F.size("want") - F.size("missing")
+        # A recipe with several of the looked-up terms counts at the first of them only.
+        first = F.filter("prefix", lambda t: F.array_contains("terms", t))[0]
+        near = (_recipes_with_probe(rterms, probes, salt, max_broadcast).where(F.col("probe") == first)
+                .select("set_key", "index", "rating", "want", F.array_except("want", "terms").alias("missing"))
+                .where(F.size("missing") <= lacking).withColumn("matched", matched))
+        order = [F.col("matched").desc(), F.col("rating").desc_nulls_last(), F.col("index").asc()]
+        best = materialize(top_k_per_group(near, ["set_key"], order, k)
+                           .select("set_key", "rank", "index", "matched", "missing"))
+        full = best.where(F.col("rank") == k - 1).select("set_key")
+        settled = left.where(F.size("want") <= lacking + 1).select("set_key").union(full).distinct()
+        done.append(best.join(settled, "set_key", "left_semi"))
+        left = materialize(left.join(settled, "set_key", "left_anti"))
+        lacking *= 2
+    out = spark.createDataFrame([], "set_key string, rank int, index long, matched int, missing array<string>")
+    for part in done:
+        out = out.unionByName(part)
+    return out
 
 
 def terms_expr(mode: str, column: str = "ingredient") -> F.Column:

@@ -8,6 +8,7 @@ no shuffle, inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.hashing import tag_hash
+
 # Centroid tables are collected to the driver and embedded in plans; this bounds them.
 MAX_CENTROID_VALUES = 1_000_000
 
@@ -70,15 +73,16 @@ def assign(features: DataFrame, centroids: Sequence[Sequence[float]], key: str =
 
 
 def fit(features: DataFrame, k: int = 6, seed: int = 0, column: str = "features",
-        max_iter: int = 3000) -> KMeansModel:
-    """Fit k-means (k-means|| start) until no centroid moves.
+        max_iter: int = 3000, tolerance: float = 1e-6) -> KMeansModel:
+    """Fit k-means (k-means|| start) until no centroid moves by more than ``tolerance``.
 
-    A tolerance of zero runs Lloyd iterations to a fixed point, where every centroid
-    is the mean of the points nearest to it. A fit that is still moving after
-    ``max_iter`` iterations raises an error.
+    Every centroid is then the mean of the points nearest to it, but for that much. A
+    tolerance of zero might never be met: on a cluster, partial sums arrive in any order,
+    and their last bits with them. A fit that is still moving after ``max_iter``
+    iterations raises an error.
     """
     data = features.select(array_to_vector(F.col(column)).alias("_vec"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec",
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tolerance, featuresCol="_vec",
                 predictionCol="_pred")
     model = km.fit(data)
     if model.summary.numIter >= max_iter:
@@ -86,6 +90,50 @@ def fit(features: DataFrame, k: int = 6, seed: int = 0, column: str = "features"
     return model
 
 
+@dataclass
+class SeededFit:
+    """Centroids 0, 1, 2... and how many rows are nearest to each."""
+    centroids: list[list[float]]
+    sizes: list[int]
+
+
+def seeded_start(features: DataFrame, k: int, seed: int, key: str = "index",
+                 column: str = "features") -> list[list[float]]:
+    """The first ``k`` different vectors when rows are ordered by a seeded hash of their key."""
+    place = F.struct(tag_hash(str(seed), F.col(key)).alias("h"), F.col(key).alias("key"))
+    firsts = features.groupBy(column).agg(F.min(place).alias("place")).orderBy("place").limit(k)
+    return [[float(x) for x in r[column]] for r in firsts.collect()]
+
+
+def fit_from_seed(features: DataFrame, k: int = 6, seed: int = 0, key: str = "index",
+                  column: str = "features", max_rounds: int = 3000) -> SeededFit:
+    """Fit k-means so that the result depends on the rows and the seed alone.
+
+    The start is drawn by hash, and coordinates are added as decimals with 18 places, whose
+    sum is the same in any order. So partitioning, retries and row order change nothing.
+    Each round is one pass that returns a row per cluster; it ends when no row changes its
+    cluster. A cluster without rows keeps its centroid. Fewer different vectors than ``k``
+    give fewer clusters, no rows give none. Coordinates must be under 10**10 in size.
+    """
+    centroids, before = seeded_start(features, k, seed, key, column), None
+    if not centroids:
+        return SeededFit([], [])
+    vector = F.col(column)
+    sums = [F.sum(vector[i].cast("double").cast("decimal(28,18)")).alias(f"s{i}") for i in range(len(centroids[0]))]
+    for _ in range(max_rounds):
+        now = nearest_label(vector, centroids)
+        moved = F.lit(True) if before is None else now != nearest_label(vector, before)
+        rows = (features.select(vector, now.alias("_label"), moved.alias("_moved")).groupBy("_label")
+                        .agg(F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"), *sums).collect())
+        if not any(r.moved for r in rows):
+            sizes = {r["_label"]: r.n for r in rows}
+            return SeededFit(centroids, [sizes.get(j, 0) for j in range(len(centroids))])
+        before, centroids = centroids, list(centroids)
+        for r in rows:
+            centroids[r["_label"]] = [float(r[f"s{i}"] / r.n) for i in range(len(sums))]
+    raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
+
+
 def model_centroids(model: KMeansModel) -> list[list[float]]:
     return [[float(x) for x in c] for c in model.clusterCenters()]
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import strip_ws, tokens
-from larder.operators.containment import match_sets, recipe_terms, set_key
+from larder.operators.containment import closest_to_sets, match_sets, recipe_terms, set_key
 from larder.operators.grouping import broadcast_if_small, rating_order, top_k_per_group
 from larder.session import materialize
 
@@ -159,7 +159,8 @@ def plan_photo_search(requests: DataFrame, recipes: DataFrame, mode: str = "toke
     requests: (bucket, object_key, terms) with terms null or non-empty.
 
     The request table feeds both the distinct term sets and the final per-photo
-    join, so it is materialized once rather than rebuilt from the label scan twice.
+    join, so it is materialized once rather than rebuilt from the label scan twice. So
+    are the matches, which both the totals and the best ones are taken from.
     """
     if course is not None:
         recipes = recipes.where(course_matches(course, mode))
@@ -168,7 +169,7 @@ def plan_photo_search(requests: DataFrame, recipes: DataFrame, mode: str = "toke
     sets = (req.where(F.col("set_key").isNotNull())
                .select("set_key", F.array_distinct("terms").alias("terms"))
                .dropDuplicates(["set_key"]))
-    matches = match_sets(sets, recipe_terms(recipes, mode))
+    matches = materialize(match_sets(sets, recipe_terms(recipes, mode)))
     totals = matches.groupBy("set_key").agg(F.count(F.lit(1)).alias("total"))
     top = top_k_per_group(matches, ["set_key"], rating_order(), k)
     info = recipes.select("index", "name", "small_image", cuisine().alias("cuisine"))
@@ -184,18 +185,21 @@ def plan_photo_search(requests: DataFrame, recipes: DataFrame, mode: str = "toke
 
 
 def per_photo(search: PhotoSearch, per_set: DataFrame, how: str = "inner") -> DataFrame:
-    """Spread per-set results to every photo whose terms form that set."""
-    return search.requests.where(F.col("set_key").isNotNull()).join(per_set, "set_key", how)
+    """Spread per-set results to every photo whose terms form that set.
+
+    Both sides are materialized tables, so adaptive execution can split a term set that
+    many photos share.
+    """
+    table = per_set if per_set is search.set_matches else materialize(per_set)
+    return search.requests.where(F.col("set_key").isNotNull()).join(table, "set_key", how)
 
 
 def _with_outcomes(search: PhotoSearch, per_set: DataFrame) -> DataFrame:
     """Every request with its set's columns, null where it has no terms or no match.
 
     Requests without terms skip the join, where their null key would meet in one task.
-    The per-set table is materialized and joined once, so adaptive execution can split
-    a term set that many photos share.
     """
-    found = per_photo(search, materialize(per_set), "left")
+    found = per_photo(search, per_set, "left")
     without = search.requests.where(F.col("set_key").isNull())
     return found.unionByName(without, allowMissingColumns=True)
 
@@ -232,6 +236,22 @@ def search_status(uploads: DataFrame, terms: DataFrame, recipes: DataFrame,
     return out.select(*PHOTO, code.cast("int").alias("error_code"))
 
 
+def closest_recipes(uploads: DataFrame, terms: DataFrame, recipes: DataFrame, k: int = 5) -> DataFrame:
+    """(bucket, object_key, rank, index, name, matched, missing) for photos that no recipe answers in full.
+
+    Per photo the ``k`` recipes that have the most of its terms as whole ingredients, and
+    the terms that each of them lacks, in the photo's order. Photos with the same terms
+    are solved once.
+    """
+    req = uploads.select(*PHOTO).dropDuplicates(PHOTO).join(terms, PHOTO)
+    s = plan_photo_search(req, recipes, "exact")
+    unanswered = (s.requests.select("set_key", F.array_distinct("terms").alias("terms")).dropDuplicates(["set_key"])
+                            .join(s.set_matches.select("set_key"), "set_key", "left_anti"))
+    best = closest_to_sets(unanswered, recipe_terms(recipes, "exact"), k).join(recipes.select("index", "name"), "index")
+    missing = F.filter(F.array_distinct("terms"), lambda t: F.array_contains("missing", t))
+    return per_photo(s, best).select(*PHOTO, "rank", "index", "name", "matched", missing.alias("missing"))
+
+
 def json_responses(responses: DataFrame) -> DataFrame:
     """The service's reply per upload: status 200 and a JSON body holding either the
     error code or the three arrays (a missing cuisine is a JSON null)."""
