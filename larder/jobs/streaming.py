@@ -62,7 +62,7 @@ def stream_search(spark: SparkSession, tables_dir: str, mode: str = "token") ->
                                    recipes(spark, tables_dir), f"{root}/out",
                                    f"{root}/checkpoint", mode)
     query.awaitTermination()
-    return sink.read_batches(spark, f"{root}/out/responses").drop("batch_id")
+    return sj.read_responses(spark, f"{root}/out").drop("run")
 
 
 def stream_recommend(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_recommend(spark: SparkSession, tables_dir: str, seed: int = 0) -> Dat
                                       kmeans.default_centroids(), f"{root}/out",
                                       f"{root}/checkpoint", seed)
     query.awaitTermination()
-    return sink.read_batches(spark, f"{root}/out/recommendations").drop("batch_id")
+    return sj.read_recommendations(spark, f"{root}/out")
 
 
 def stream_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans import recommend as rc
 from larder.plans import search as se
 from larder.plans.search import PHOTO
 from larder.plans.users import round_half_up_avg
-from larder.schemas import RECIPE_COLUMNS
+from larder.schemas import RECIPE_COLUMNS, RECIPE_SCHEMA
 from larder.sources.notices import flatten_records, records_of
 from larder.streaming import sink
 from larder.streaming.ratings import current_ratings, summary_of
@@ -46,6 +47,18 @@ def _start(df: DataFrame, checkpoint: str, handler, trigger_once: bool = True,
     return writer.start()
 
 
+# ---------------------------------------------------------------- outputs
+
+LABELS = T.ArrayType(T.StructType.fromDDL("name string, confidence double"))
+NOTICES = T.StructType.fromDDL("notice_id long, arrived_at timestamp, body string")
+RECORDS = T.StructType.fromDDL("notice_id long, record_pos int, arrived_at timestamp, bucket string, object_key string, "
+                               "size long, event_time timestamp")
+ATTACHED = T.StructType.fromDDL("notice_id long, record_pos int, bucket string, object_key string").add("labels", LABELS)
+RESPONSES = T.StructType.fromDDL("bucket string, object_key string, error_code int, total long, recipe_name array<string>, "
+                                 "recipe_url array<string>, recipe_cuisine array<array<string>>")
+RECOMMENDATIONS = T.StructType(T.StructType.fromDDL("request_id long, rank int, label int").fields + RECIPE_SCHEMA.fields)
+
+
 # ---------------------------------------------------------------- upload notices
 
 @dataclass
@@ -107,12 +120,13 @@ def start_notice_stream(notices: DataFrame, out: NoticeOutputs, checkpoint: str,
 
 def read_notices(spark: SparkSession, out: NoticeOutputs) -> DataFrame:
     """(notice_id, arrived_at, body): one row per notice, earliest arrival."""
-    return sink.latest_per_key(sink.read_batches(spark, out.notices), ["notice_id"])
+    return sink.latest_per_key(sink.read_batches(spark, out.notices, NOTICES), ["notice_id"])
 
 
 def read_records(spark: SparkSession, out: NoticeOutputs, attached: bool = False) -> DataFrame:
     """One row per (notice_id, record_pos) of every readable notice."""
-    batches = sink.read_batches(spark, out.attached if attached else out.records)
+    batches = (sink.read_batches(spark, out.attached, ATTACHED) if attached
+               else sink.read_batches(spark, out.records, RECORDS))
     return sink.latest_per_key(batches, ["notice_id"])
 
 
@@ -120,9 +134,12 @@ def read_records(spark: SparkSession, out: NoticeOutputs, attached: bool = False
 
 def start_search_stream(notices: DataFrame, terms: DataFrame, recipes: DataFrame,
                         out_root: str, checkpoint: str, mode: str = "token",
-                        trigger_once: bool = True) -> StreamingQuery:
+                        trigger_once: bool = True, run: int = 1) -> StreamingQuery:
     """Answer every uploaded photo once as notices stream in.
 
+    Each answer is marked with the ``run`` that gave it. A restart from the checkpoint, with
+    the next number, answers what is new; photos answered before keep their answers.
+
     Records of readable notices are deduplicated on (bucket, object_key) in the
     stream's state, so redeliveries and repeated notices add nothing; unreadable
     notices are deduplicated by notice_id and quarantined. ``terms`` and ``recipes``
@@ -149,14 +166,19 @@ def start_search_stream(notices: DataFrame, terms: DataFrame, recipes: DataFrame
                                   .select(F.col("bad_notice").alias("notice_id"), "body"),
                              f"{out_root}/quarantine", batch_id)
             ups = batch.where(F.col("bad_notice").isNull()).select(*PHOTO)
-            sink.write_batch(se.search_responses(ups, terms, recipes, mode),
-                             f"{out_root}/responses", batch_id)
+            answers = se.search_responses(ups, terms, recipes, mode).withColumn("run", F.lit(run))
+            sink.write_batch(answers, f"{out_root}/responses", batch_id)
         finally:
             batch.unpersist()
 
     return _start(uploads, checkpoint, handle, trigger_once)
 
 
+def read_responses(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every answer so far, with the run that gave it."""
+    return sink.read_batches(spark, f"{out_root}/responses", T.StructType([*RESPONSES.fields, T.StructField("run", T.IntegerType())])).drop("batch_id")
+
+
 # ---------------------------------------------------------------- recommendations
 
 def start_recommend_stream(requests: DataFrame, members: rc.ClusterMembers,
@@ -184,6 +206,10 @@ def start_recommend_stream(requests: DataFrame, members: rc.ClusterMembers,
     return _start(distinct, checkpoint, handle, trigger_once)
 
 
+def read_recommendations(spark: SparkSession, out_root: str) -> DataFrame:
+    return sink.read_batches(spark, f"{out_root}/recommendations", RECOMMENDATIONS).drop("batch_id")
+
+
 # ---------------------------------------------------------------- rating summary
 
 def start_rating_stream(feedback: DataFrame, out_root: str, checkpoint: str,
@@ -205,11 +231,19 @@ def start_rating_stream(feedback: DataFrame, out_root: str, checkpoint: str,
     return _start(current, checkpoint, handle, trigger_once, output_mode="complete")
 
 
+def _summary_columns() -> list:
+    return ["recipe_row", F.col("n").cast("long"), round_half_up_avg(F.col("total"), F.col("n")).alias("avg_rating")]
+
+
 def read_rating_summary(spark: SparkSession, out_root: str) -> DataFrame:
     """(recipe_row, n, avg_rating) from the newest summary version."""
     last = sink.last_batch_before(spark, f"{out_root}/summary", 1 << 62)
     if last is None:
         return spark.createDataFrame([], "recipe_row long, n long, avg_rating decimal(2,1)")
-    summary = spark.read.parquet(last)
-    return summary.select("recipe_row", F.col("n").cast("long"),
-                          round_half_up_avg(F.col("total"), F.col("n")).alias("avg_rating"))
+    return spark.read.parquet(last).select(*_summary_columns())
+
+
+def read_rating_versions(spark: SparkSession, out_root: str) -> DataFrame:
+    """(batch, recipe_row, n, avg_rating): the whole summary as it stood after each batch, from 1."""
+    versions = sink.read_batches(spark, f"{out_root}/summary", T.StructType.fromDDL("recipe_row long, n long, total long"))
+    return versions.select((F.col("batch_id") + 1).alias("batch"), *_summary_columns())

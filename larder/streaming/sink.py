@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -34,14 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All batch folders as one table with a ``batch_id`` column, or None if empty."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All batch folders as one table with a ``batch_id`` column; no rows before the first batch."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
     if not _exists(spark, root):
-        return None
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", root).schema(schema).parquet(root)
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
