@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans import recommend as rc
@@ -49,14 +48,15 @@ def _start(df: DataFrame, checkpoint: str, handler, trigger_once: bool = True,
 
 # ---------------------------------------------------------------- outputs
 
-LABELS = T.ArrayType(T.StructType.fromDDL("name string, confidence double"))
-NOTICES = T.StructType.fromDDL("notice_id long, arrived_at timestamp, body string")
-RECORDS = T.StructType.fromDDL("notice_id long, record_pos int, arrived_at timestamp, bucket string, object_key string, "
-                               "size long, event_time timestamp")
-ATTACHED = T.StructType.fromDDL("notice_id long, record_pos int, bucket string, object_key string").add("labels", LABELS)
-RESPONSES = T.StructType.fromDDL("bucket string, object_key string, error_code int, total long, recipe_name array<string>, "
-                                 "recipe_url array<string>, recipe_cuisine array<array<string>>")
-RECOMMENDATIONS = T.StructType(T.StructType.fromDDL("request_id long, rank int, label int").fields + RECIPE_SCHEMA.fields)
+NOTICES = "notice_id long, arrived_at timestamp, body string"
+RECORDS = ("notice_id long, record_pos int, arrived_at timestamp, bucket string, object_key string, "
+           "size long, event_time timestamp")
+ATTACHED = ("notice_id long, record_pos int, bucket string, object_key string, "
+            "labels array<struct<name: string, confidence: double>>")
+RESPONSES = ("bucket string, object_key string, error_code int, total long, recipe_name array<string>, "
+             "recipe_url array<string>, recipe_cuisine array<array<string>>, run int")
+RECOMMENDATIONS = ", ".join(["request_id long, rank int, label int",
+                             *(f"{f.name} {f.dataType.simpleString()}" for f in RECIPE_SCHEMA.fields)])
 
 
 # ---------------------------------------------------------------- upload notices
@@ -176,7 +176,7 @@ def start_search_stream(notices: DataFrame, terms: DataFrame, recipes: DataFrame
 
 def read_responses(spark: SparkSession, out_root: str) -> DataFrame:
     """Every answer so far, with the run that gave it."""
-    return sink.read_batches(spark, f"{out_root}/responses", T.StructType([*RESPONSES.fields, T.StructField("run", T.IntegerType())])).drop("batch_id")
+    return sink.read_batches(spark, f"{out_root}/responses", RESPONSES).drop("batch_id")
 
 
 # ---------------------------------------------------------------- recommendations
@@ -245,5 +245,5 @@ def read_rating_summary(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_rating_versions(spark: SparkSession, out_root: str) -> DataFrame:
     """(batch, recipe_row, n, avg_rating): the whole summary as it stood after each batch, from 1."""
-    versions = sink.read_batches(spark, f"{out_root}/summary", T.StructType.fromDDL("recipe_row long, n long, total long"))
+    versions = sink.read_batches(spark, f"{out_root}/summary", "recipe_row long, n long, total long")
     return versions.select((F.col("batch_id") + 1).alias("batch"), *_summary_columns())

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -35,9 +34,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch folders as one table with a ``batch_id`` column; no rows before the first batch."""
-    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+def read_batches(spark: SparkSession, root: str, columns: str | None = None) -> DataFrame:
+    """All batch folders as one table with a ``batch_id`` column.
+
+    ``columns`` names the table's columns and their types. With them, the table has no rows
+    before the first batch; without, they are taken from the files, which must exist.
+    """
+    if columns is None:
+        return spark.read.option("basePath", root).parquet(root)
+    schema = f"{columns}, batch_id int"
     if not _exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.option("basePath", root).schema(schema).parquet(root)
