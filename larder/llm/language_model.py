@@ -131,13 +131,17 @@ def _measured(types: int, tokens: int):
 
 
 def mixture_weights(deleted: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Per frequency class, the weight of the pair estimate that makes the deleted counts likeliest."""
+    """Per frequency class, the weight of the pair estimate that makes the deleted counts likeliest.
+
+    A class without counts gets none: an unseen word has no pair estimate, and single-word
+    shares alone add up to one.
+    """
     ratio = _ratios()
-    weights = np.full(CLASSES, 0.5)
+    weights = np.where(deleted.reshape(CLASSES, BINS).any(axis=1), 0.5, 0.0)
     for kind, counts in enumerate(deleted.reshape(CLASSES, BINS)):
         for _ in range(rounds if counts.any() else 0):
             mixed = weights[kind] * ratio
-            weights[kind] = np.average(mixed / (mixed + 1 - weights[kind]), weights=counts).clip(1e-6, 1 - 1e-6)
+            weights[kind] = np.average(mixed / (mixed + 1 - weights[kind]), weights=counts).clip(0, 1 - 1e-6)
     return weights
 
 

@@ -13,15 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm.staging import stage
-from larder.llm.words import WORD_PATTERN
+from larder.llm.words import WORD_PATTERN, scramble
 
-#: Multiplier of the block permutation: a prime, so it shares no factor with a smaller block count.
-_PRIME = 2_147_483_647
+_ROUNDS = 10
 _SLOTS_PER_ROW = 4096
 
 
@@ -65,6 +67,32 @@ def _laid_out(rows: DataFrame) -> DataFrame:
                   .withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset"))
 
 
+def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Where a permutation of 0 to count - 1, picked by ``key``, sends each index.
+
+    A number is split in two halves that take turns at scrambling each other, which can be
+    undone and so is a permutation of all numbers of that many bits. Results of ``count`` or
+    more go through again until they are smaller. Nothing is listed, so count may be huge.
+    """
+    half = np.array([(int(n - 1).bit_length() + 1) // 2 for n in np.atleast_1d(count)], np.uint64)
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    out, key, limit = index.astype(np.uint64), key.astype(np.int64).view(np.uint64), count.astype(np.uint64)
+    todo = np.arange(len(out))
+    while len(todo):
+        left, right, low, bits = out[todo] >> half[todo], out[todo] & mask[todo], mask[todo], half[todo]
+        for turn in range(_ROUNDS):
+            mixed = scramble(scramble(right + key[todo]) + np.uint64(turn)) >> np.uint64(7)
+            left, right = right, left ^ (mixed & low)
+        out[todo] = left << bits | right
+        todo = todo[out[todo] >= limit[todo]]
+    return out.astype(np.int64)
+
+
+@F.pandas_udf(T.LongType())
+def _permuted(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
+    return pd.Series(permuted(index.to_numpy(), count.to_numpy(), key.to_numpy()))
+
+
 def _slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFrame:
     """One row per drawn block: source_id, pass, block, words (from the block's start), shard."""
     full = F.expr(f"source_size div {block}")  # whole blocks; a shorter last one ends each pass
@@ -77,8 +105,10 @@ def _slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFrame:
     last = F.least((F.col("run") + 1) * _SLOTS_PER_ROW - 1, F.expr(f"(wanted - 1) div {block}"))
     slots = (runs.repartition("source_id", "pass", "run")
                  .withColumn("slot", F.explode(F.sequence(F.col("run") * _SLOTS_PER_ROW, last))))
-    shift = F.pmod(F.xxhash64("source_id", "pass", F.lit(seed)), F.greatest("full", F.lit(1)))
-    moved = F.when(F.col("slot") < F.col("full"), (F.col("slot") * _PRIME + shift) % F.greatest("full", F.lit(1))).otherwise(F.col("slot"))
+    whole = F.col("slot") < F.col("full")  # the short last block keeps its place
+    slots = slots.withColumn("moved", _permuted(F.when(whole, F.col("slot")).otherwise(0), F.greatest("full", F.lit(1)),
+                                                F.xxhash64("source_id", "pass", F.lit(seed))))
+    moved = F.when(whole, F.col("moved")).otherwise(F.col("slot"))
     return slots.select("source_id", "pass", moved.alias("block"),
                         F.least(F.lit(block), F.col("wanted") - F.col("slot") * block).alias("words"),
                         F.pmod(F.xxhash64("source_id", "pass", "slot", F.lit(seed)), F.lit(shards)).cast("int").alias("shard"))

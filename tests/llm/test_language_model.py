@@ -68,3 +68,16 @@ def test_words_with_like_hashes_are_told_apart(spark):
 
 def test_empty(spark):
     assert model_scores(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_mixture_weights():
+    """Pairs that are always as likely as predicted get all weight, those never seen again none."""
+    counts = np.zeros((language_model.CLASSES, language_model.BINS))
+    counts[1, 0], counts[2, -1], counts[3, 0] = 50, 70, 50
+    likely = int(np.searchsorted(language_model._ratios(), 4.0))
+    counts[3, likely] = 50
+    weights = language_model.mixture_weights(counts.ravel())
+    assert weights[0] == weights[4] == 0 and weights[1] < 1e-6 and weights[2] > 0.99
+    grid = np.linspace(0.001, 0.999, 999)
+    best = grid[np.argmax(50 * np.log(1 - grid) + 50 * np.log(1 - grid + grid * language_model._ratios()[likely]))]
+    assert abs(weights[3] - best) < 0.002

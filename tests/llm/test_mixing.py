@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from larder.llm.mixing import mixed_counts, mixed_documents
+from larder.llm.mixing import mixed_counts, mixed_documents, permuted
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -74,3 +75,16 @@ def test_documents_hold_the_words_taken(spark):
 def test_empty(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixed_counts(docs).collect() == [] and mixed_documents(docs).collect() == []
+
+
+def test_blocks_are_permuted_at_random():
+    for count in (*range(1, 70), 1000, 4097):
+        for key in (0, -5, 2**62):
+            moved = permuted(np.arange(count), np.full(count, count), np.full(count, key))
+            assert sorted(moved) == list(range(count))
+            if count >= 50:  # neighbours don't stay neighbours, at one distance or another
+                steps = np.diff(moved) % count
+                assert np.bincount(steps).max() <= max(8, count // 50)
+    huge = permuted(np.arange(5), np.full(5, 10**15), np.arange(5))
+    assert len(set(huge)) == 5 and 0 <= huge.min() and huge.max() < 10**15
+    assert permuted(np.arange(0), np.arange(0), np.arange(0)).tolist() == []
