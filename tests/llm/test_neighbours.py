@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from larder.llm.neighbours import nearest, turned
+from larder.llm.neighbours import PROBES, TABLES, cells, nearest, probed_cells, turned
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -40,6 +40,22 @@ def test_recall_copies_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(want)
 
 
+def test_probed_cells_hold_a_small_part(spark):
+    """On random directions, the hardest case, queries meet a third of the vectors and most of the nearest."""
+    x = np.random.default_rng(4).normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    queries = x[:40] + np.random.default_rng(5).normal(size=(40, 64)) * 0.08
+    met = np.zeros((40, 3000), int)
+    for table in range(TABLES):
+        first, second = cells(x, table)
+        for i, probed in enumerate(probed_cells(queries, table, PROBES)):
+            assert sum(map(len, probed.values())) == PROBES
+            for axis, others in probed.items():
+                met[i] += (first == axis) & np.isin(second, others)
+    assert met.sum() < 0.4 * met.size
+    assert np.mean([met[i, i] > 0 for i in range(40)]) > 0.95
+
+
 def test_small_tables_are_exact(spark):
     rng = np.random.default_rng(3)
     rows = [(i * 50, rng.normal(size=7).tolist(), None) for i in range(6)]
