@@ -8,6 +8,13 @@ import io
 import pytest
 
 from larder.jobs import catalog, recommend, search, users
+from larder.plans import search as search_plans
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(monkeypatch):
+    """Photo search without its intermediate tables, so that one plan shows all of its steps."""
+    monkeypatch.setattr(search_plans, "materialize", lambda df: df)
 
 
 def plan_text(df, mode: str = "formatted") -> str:
