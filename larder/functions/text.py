@@ -55,13 +55,13 @@ def tokens(text: Column) -> Column:
 
 
 def ingredient_tokens(ingredients: Column) -> Column:
-    """Distinct tokens over all ingredients of a recipe."""
-    return F.array_distinct(F.flatten(F.transform(ingredients, tokens)))
+    """Distinct tokens over all ingredients of a recipe; null ingredients have none."""
+    return F.array_distinct(F.flatten(F.transform(F.array_compact(ingredients), tokens)))
 
 
 def ingredient_terms(ingredients: Column) -> Column:
-    """Distinct whole lower-cased ingredients of a recipe (no trimming)."""
-    return F.array_distinct(F.transform(ingredients, F.lower))
+    """Distinct whole lower-cased ingredients of a recipe (no trimming), nulls left out."""
+    return F.array_distinct(F.transform(F.array_compact(ingredients), F.lower))
 
 
 def strip_outer_quotes(text: Column) -> Column:

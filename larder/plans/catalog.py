@@ -105,6 +105,15 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(""))
 
 
+def flat_columns(numbered: DataFrame, *more: str) -> DataFrame:
+    """The flat catalog's columns of numbered rows, and the columns named in ``more``."""
+    return numbered.select(
+        "index", "source_index", "name", "ingredient",
+        _text("attributes").alias("course_cuisine"), _text("flavors").alias("flavor"),
+        _text("images").alias("small_image"), _text("rating").alias("rating"),
+        _text("image_url").alias("big_image"), _text("amounts").alias("ingredient_amount"), *more)
+
+
 def build_catalog(lines: DataFrame, details: DataFrame) -> CatalogBuild:
     """Raw ingredient lines and detail rows to the clean, densely numbered catalog.
 
@@ -113,12 +122,7 @@ def build_catalog(lines: DataFrame, details: DataFrame) -> CatalogBuild:
     """
     parsed = parse_ingredient_lines(lines)
     joined = join_details_to_lines(parsed, details)
-    numbered = renumber(clean_joined_rows(joined))
-    catalog = numbered.select(
-        "index", "source_index", "name", "ingredient",
-        _text("attributes").alias("course_cuisine"), _text("flavors").alias("flavor"),
-        _text("images").alias("small_image"), _text("rating").alias("rating"),
-        _text("image_url").alias("big_image"), _text("amounts").alias("ingredient_amount"))
+    catalog = flat_columns(renumber(clean_joined_rows(joined)))
     rejects = (parsed.where(F.col("status") != "ok")
                      .select("row_no", F.col("status").alias("reason")))
     return CatalogBuild(catalog, stage_counts(parsed, joined), rejects)

@@ -277,14 +277,18 @@ def catalog_terms(recipes: DataFrame) -> DataFrame:
                    .distinct())
 
 
+def distinct_terms() -> Column:
+    """A recipe's distinct trimmed, lower-cased ingredients, empty ones dropped."""
+    return F.array_distinct(F.filter(F.transform("ingredient", _norm), lambda t: t != ""))
+
+
 def ingredient_frequencies(recipes: DataFrame) -> DataFrame:
     """(term, recipes): number of recipes using each trimmed, lower-cased term.
 
     Terms are made distinct within each recipe first (no shuffle); the count is a
     partial aggregation, so a term used by most recipes is summed map-side.
     """
-    per_recipe = F.array_distinct(F.filter(F.transform("ingredient", _norm), lambda t: t != ""))
-    return (recipes.select(F.explode(per_recipe).alias("term"))
+    return (recipes.select(F.explode(distinct_terms()).alias("term"))
                    .groupBy("term").agg(F.count(F.lit(1)).alias("recipes")))
 
 
