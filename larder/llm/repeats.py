@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.memory import release_unused
@@ -35,6 +35,8 @@ LENGTH, GRAM = 200, 64
 BUCKET_BYTES, CHUNK = 400_000, 1 << 19
 #: Different stretches of one anchor up to which its bucket is sorted as a whole.
 MAX_STRETCHES = 5_000
+#: An anchor with over a thousandth of all stretches is dealt to this many tasks.
+SPREAD = 64
 
 _PLACE = np.uint64(2 * CHUNK - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -129,16 +131,39 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["k1", "k2", "first", "window"])
 
 
+def _of_shared_anchors(anchors: DataFrame) -> DataFrame:
+    """The different rows of anchors that occur more than once, with their counts."""
+    shared = stage(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-anchors")
+    frequent = F.col("n") > anchors.count() / 1000  # true of a thousand anchors at most, so their list can be broadcast
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    spread = anchors.join(F.broadcast(shared.where(frequent).select("anchor", "n")), "anchor", "left")
+    part = F.when(F.col("n").isNull(), 0).otherwise(F.pmod(F.xxhash64("k1", "first"), F.lit(SPREAD)).cast("int"))
+    # Rows of equal texts are counted, not kept apart.
+    return (spread.withColumn("part", part).drop("n").join(shared.select("anchor", F.explode(parts).alias("part")), ["anchor", "part"])
+                  .groupBy(*anchors.columns, "part").count().drop("part"))
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """(k1, k2, spans) per text: the maximal runs that its spans cover, in order.
+
+    Spans are merged as a sorted stream, since a long run of one character has a span per byte.
+    """
+    in_order = Window.partitionBy("k1", "k2").orderBy("first", "last")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("begins", F.when(F.col("first") <= reach, 0).otherwise(1))
+    numbered = begins.withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("k1", "k2", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                    .groupBy("k1", "k2").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
+
+
 def repeated_spans(docs: DataFrame, max_stretches: int = MAX_STRETCHES) -> DataFrame:
-    """(k1, k2, spans) per text with repeats: its keys and the byte ranges (first, last) that repeat.
+    """(k1, k2, spans) per text with repeats: its keys and the maximal byte ranges (first, last) that repeat.
 
-    ``docs`` has k1, k2 and data. Ranges may overlap.
+    ``docs`` has k1, k2 and data.
     """
     anchors = stage(docs.where(F.octet_length("data") >= LENGTH)
                         .mapInArrow(_anchors, "k1 long, k2 long, first long, starts int, anchor long, stretch long"), "anchors")
-    shared = stage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    # Rows of equal texts are counted, not kept apart.
-    rows = stage(anchors.join(shared, "anchor").groupBy(*anchors.columns).count(), "shared-stretches")
+    rows = stage(_of_shared_anchors(anchors), "shared-stretches")
     kinds = stage(rows.groupBy("anchor", "stretch").agg(F.sum("count").alias("copies"),
                                                         F.min(F.struct("k1", "k2", "first", "starts")).alias("at")), "stretches")
     whole = (rows.join(kinds.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"])
@@ -159,23 +184,11 @@ def repeated_spans(docs: DataFrame, max_stretches: int = MAX_STRETCHES) -> DataF
                    .mapInArrow(_windows, "k1 long, k2 long, first long, window binary"))
     twice = many.groupBy("window").count().where("count > 1").select("window")
     dealt = many.join(twice, "window").select("k1", "k2", "first", (F.col("first") + LENGTH).alias("last"))
-    return stage(whole.union(found).union(dealt).groupBy("k1", "k2")
-                      .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
-
-
-def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """The maximal runs that the spans cover."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(last, out[-1][1]))
-        else:
-            out.append((first, last))
-    return out
+    return stage(_runs(whole.union(found).union(dealt)), "spans")
 
 
-def without(data: bytes, runs: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for run in runs for edge in run), len(data)]
+def without(data: bytes, runs: list[dict]) -> bytes:
+    edges = [0, *(edge for run in runs for edge in (run["first"], run["last"])), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
@@ -192,8 +205,8 @@ def repeat_digests(docs: DataFrame, **options) -> DataFrame:
         for batch in batches:
             rows = []
             for i in range(len(batch)):
-                data, runs = batch.column(1)[i].as_py(), merged(batch.column(2)[i].as_py())
-                rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(data, runs)).hexdigest()))
+                data, runs = batch.column(1)[i].as_py(), batch.column(2)[i].as_py() or []
+                rows.append((len(data), sum(r["last"] - r["first"] for r in runs), len(runs), hashlib.sha256(without(data, runs)).hexdigest()))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -216,7 +229,7 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = [text if spans is None else without(text.encode(), merged(spans)).decode("utf-8", "ignore")
+            texts = [text if spans is None else without(text.encode(), spans).decode("utf-8", "ignore")
                      for text, spans in zip(batch.column(at).to_pylist(), batch.column("_spans").to_pylist())]
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
             del texts
