@@ -98,18 +98,10 @@ def cluster_profile(assignments: DataFrame, recipes: DataFrame) -> DataFrame:
 def cost_by_k(features: DataFrame, ks=range(2, 11), seed: int = 0) -> DataFrame:
     """(k, cost, smallest_cluster): within-cluster sum of squared distances per k.
 
-    The features are cached once for all fits.
+    All fits share their passes over the features.
     """
-    data = features.select("features").cache()
-    rows = []
-    try:
-        for k in ks:
-            model = kmeans.fit(data, k, seed)
-            summary = model.summary
-            rows.append((int(k), float(summary.trainingCost),
-                         int(min(summary.clusterSizes))))
-    finally:
-        data.unpersist()
+    fits = kmeans.fit_many(features, list(ks), seed)
+    rows = [(len(f.sizes), f.cost, min(f.sizes)) for f in fits]
     return features.sparkSession.createDataFrame(
         rows, "k int, cost double, smallest_cluster long")
 
