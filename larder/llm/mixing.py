@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.llm.memory import release_unused
 from larder.llm.staging import stage
 from larder.llm.words import WORD_PATTERN, scramble
 
@@ -169,6 +170,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             at = batch.schema.get_field_index("text")
             texts = [t if c is None else _stretches(t, c) for t, c in zip(batch.column(at).to_pylist(), batch.column("cuts").to_pylist())]
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["cuts"])
+            del texts
+            release_unused()
     out = joined.mapInArrow(cut, docs.schema)
     return (out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in columns else out).select(columns)
 
