@@ -67,13 +67,16 @@ def nearest_label(features: Column, centroids: Sequence[Sequence[float]],
                   places: int | None = 9) -> Column:
     """Label of the nearest centroid; distances rounded to ``places`` decimals first
     (none when ``places`` is None) and ties going to the lowest label."""
-    cands = []
-    for j, c in enumerate(centroids):
-        d = squared_distance(features, c)
-        if places is not None:
-            d = F.round(d, places)
-        cands.append(F.struct(d.alias("d"), F.lit(j).alias("label")))
-    return F.array_min(F.array(*cands))["label"]
+    def nearest(vector: Column) -> Column:
+        cands = []
+        for j, c in enumerate(centroids):
+            d = squared_distance(vector, c)
+            if places is not None:
+                d = F.round(d, places)
+            cands.append(F.struct(d.alias("d"), F.lit(j).alias("label")))
+        return F.array_min(F.array(*cands))["label"]
+    # As a lambda's argument, the features are worked out once, not once per centroid.
+    return F.transform(F.array(features), nearest)[0]
 
 
 def assign(features: DataFrame, centroids: Sequence[Sequence[float]], key: str = "index",
